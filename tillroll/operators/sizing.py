@@ -1,0 +1,22 @@
+"""Size checks that decide whether a side of a join may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a dimension may have to be shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only when a count proves it is small.
+
+    The count runs on the dimension, never on the fact table.  Beyond the
+    bound the plain DataFrame is returned and Spark chooses a shuffle join
+    (with adaptive skew handling for hot keys).
+    """
+    rows = df.count()
+    if rows <= max_rows:
+        return F.broadcast(df), True
+    return df, False
