@@ -33,7 +33,8 @@ def join_effective_prices(orders: DataFrame, menu: DataFrame,
 def join_latest_price(orders: DataFrame, menu: DataFrame,
                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Pair each order line with the one version in force on its date: the
-    greatest ``effective_date <= sales_date``, ties to the highest price.
+    greatest ``effective_date <= sales_date``; among versions of that date
+    the highest price, then the highest cogs.
 
     Versions are closed into half-open validity ranges (the next later date
     of the item ends a version), then joined on the item and the range, so
@@ -41,7 +42,7 @@ def join_latest_price(orders: DataFrame, menu: DataFrame,
     Lines before the first version get NULL price columns.
     """
     per_date = (menu.groupBy("menu_id", "effective_date")
-                .agg(F.max_by(F.struct("price", "cogs"), F.col("price")).alias("v")))
+                .agg(F.max(F.struct("price", "cogs")).alias("v")))
     w = Window.partitionBy("menu_id").orderBy("effective_date")
     ranges = per_date.select(
         "menu_id", "effective_date",
@@ -82,3 +83,42 @@ def join_active_promotions(lines: DataFrame, promotions: DataFrame, point: str =
     promos_b, _ = broadcast_if_small(promos)
     cond = lines[point].between(promos_b["start_date"], promos_b["end_date"])
     return lines.join(promos_b, cond, "left").drop("start_date", "end_date")
+
+
+def daily_promotion_terms(promotions: DataFrame) -> DataFrame:
+    """One row per covered day with the array of active promotions
+    ``(promotion_id, disc_value, max_disc)``; an array holds at most the
+    promotions of one day, so its size is bounded by the promotion table."""
+    promos = promotions.select(F.col("id").alias("promotion_id"), "start_date", "end_date",
+                               "disc_value", "max_disc")
+    days = promotion_days(promos, ("promotion_id", "disc_value", "max_disc"))
+    return days.groupBy("day").agg(
+        F.collect_list(F.struct("promotion_id", "disc_value", "max_disc")).alias("promotions"))
+
+
+def join_best_promotion(lines: DataFrame, promotions: DataFrame, amount: str = "line_sales",
+                        point: str = "sales_date") -> DataFrame:
+    """Give each line only its single best promotion: the one with the
+    largest capped discount on ``amount``, ties to the highest id.
+
+    The day's promotions arrive as one array per day (broadcast), and the
+    choice is made per line with higher-order functions, so lines are never
+    fanned out and regrouped.  Adds ``promotion_id``, ``disc_value``,
+    ``max_disc`` and ``line_discount`` (NULL without a promotion).
+    """
+    terms, _ = broadcast_if_small(daily_promotion_terms(promotions))
+    joined = lines.join(terms, lines[point] == terms["day"], "left").drop("day")
+    scored = F.transform(
+        "promotions",
+        lambda p: F.struct(
+            F.least(F.col(amount) * p["disc_value"], p["max_disc"]).alias("discount"),
+            p["promotion_id"].alias("promotion_id"),
+            p["disc_value"].alias("disc_value"),
+            p["max_disc"].alias("max_disc")))
+    best = F.array_max(scored)
+    return (joined.withColumn("_best", best)
+            .select(*[c for c in joined.columns if c != "promotions"],
+                    F.col("_best.promotion_id").alias("promotion_id"),
+                    F.col("_best.disc_value").alias("disc_value"),
+                    F.col("_best.max_disc").alias("max_disc"),
+                    F.col("_best.discount").alias("line_discount")))

@@ -167,3 +167,25 @@ def mtd_sales(agg: DataFrame) -> DataFrame:
     numbered = add_sequential_id(mtd_rows(agg), "month_to_date_sales_id", ["sales_date"], ["menu_id"])
     return numbered.select("month_to_date_sales_id", "year", "month", "sales_date", "menu_id",
                            "promotion_id", *MTD_MEASURES)
+
+
+def latest_price_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
+                             promotion_clean: DataFrame) -> DataFrame:
+    """Daily mart where each line takes only the price version in force on
+    its date; promotions still fan out and unpriced lines are dropped."""
+    from tillroll.operators.joins import join_latest_price
+
+    priced = join_latest_price(order_clean.select("order_id", "menu_id", "sales_date", "quantity"), menu_clean)
+    lines = line_measures(priced.where(F.col("price").isNotNull()))
+    return daily_sales(daily_item_aggregate(promoted_order_lines(lines, promotion_clean)))
+
+
+def best_promotion_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
+                               promotion_clean: DataFrame) -> DataFrame:
+    """Daily mart where each line keeps only its single best promotion (the
+    largest capped discount, ties to the highest id); price versions still
+    fan out."""
+    from tillroll.operators.joins import join_best_promotion
+
+    priced = priced_order_lines(order_clean, menu_clean)
+    return daily_sales(daily_item_aggregate(join_best_promotion(priced, promotion_clean)))
