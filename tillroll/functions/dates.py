@@ -12,13 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date text forms accepted in the order export, as Spark datetime patterns:
-# ISO date, ISO date with time of day, month-first with slashes, year-first
-# with slashes.
+# Every date text form the jobs understand, by its Spark datetime pattern:
+# a full-match regular expression and how a match is rewritten as
+# year-month-day text, which Spark's own string-to-date cast then reads.
+# Selecting the form by expression and casting once is several times faster
+# than trying pattern parsers one after another.
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+
+def _month_first(text: Column) -> Column:
+    parts = F.split(text, "/")
+    return F.concat_ws("-", parts[2], parts[0], parts[1])
+
+
+DATE_FORMS = {
+    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", lambda t: t),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} " + _TIME_OF_DAY + "$", lambda t: F.substring(t, 1, 10)),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", _month_first),
+    "yyyy/MM/dd": (r"^\d{4}/\d{2}/\d{2}$", lambda t: F.translate(t, "/", "-")),
+}
+
+# Date text forms accepted in the order export: ISO date, ISO date with time
+# of day, month-first with slashes, year-first with slashes.
 ORDER_DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "yyyy/MM/dd")
 
 # Date text forms accepted in the promotion sheet: ISO date, month-first with
-# slashes, ISO date with a midnight time.
+# slashes, ISO date with a time of day (midnight in practice).
 PROMOTION_DATE_FORMS = ("yyyy-MM-dd", "M/d/yyyy", "yyyy-MM-dd HH:mm:ss")
 
 
@@ -27,19 +46,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_date_forms(col: Column | str, forms: Sequence[str]) -> Column:
-    """First form that parses the trimmed text, as a date; NULL if none does.
+    """The trimmed text as a date when it matches one of ``forms`` (keys of
+    :data:`DATE_FORMS`); NULL otherwise.
 
-    Forms with a time of day are read as timestamps and truncated to the date.
-    Parsing is strict: ``2023-02-30`` or trailing text match no form.
+    A time of day is validated and dropped.  Parsing is strict: ``2023-02-30``
+    or trailing text match no form.
     """
     text = F.trim(_col(col))
-    parsed = []
+    iso = None
     for form in forms:
-        if "H" in form:
-            parsed.append(F.to_date(F.try_to_timestamp(text, F.lit(form))))
-        else:
-            parsed.append(F.try_to_date(text, form))
-    return F.coalesce(*parsed)
+        pattern, rewrite = DATE_FORMS[form]
+        value = rewrite(text)
+        iso = F.when(text.rlike(pattern), value) if iso is None else iso.when(text.rlike(pattern), value)
+    return iso.try_cast("date")
 
 
 def require_date(col: Column | str, forms: Sequence[str], what: str) -> Column:
@@ -49,10 +68,8 @@ def require_date(col: Column | str, forms: Sequence[str], what: str) -> Column:
     error naming the value, so bad input stops the run instead of vanishing.
     """
     raw = _col(col)
-    parsed = parse_date_forms(raw, forms)
-    return F.when(raw.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), raw, F.lit("'")))
-                  .cast("date")).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), raw, F.lit("'"))).cast("date")
+    return F.coalesce(parse_date_forms(raw, forms), F.when(raw.isNotNull(), failure))
 
 
 def week_start(d: Column | str) -> Column:

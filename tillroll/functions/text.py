@@ -21,13 +21,21 @@ def null_if_missing_token(col: Column | str) -> Column:
     return F.when(is_missing_token(c), F.lit(None).cast("string")).otherwise(c)
 
 
+# A whole number as text: optional sign, digits, optionally a decimal point
+# followed only by zeros (``2.0``).
+WHOLE_NUMBER = r"^([+-]?\d+)(?:\.0*)?$"
+
+
 def parse_whole_number(col: Column | str) -> Column:
     """Parse text such as ``'3'``, ``' 2'`` or ``'2.0'`` into a bigint.
 
-    Missing-value tokens and text that is not a whole number give NULL.
+    Missing-value tokens and text that is not a whole number give NULL.  The
+    text is matched once and its integer part cast, which keeps the parse
+    cheap even where Catalyst repeats it in a pushed-down filter.
     """
-    as_decimal = F.trim(null_if_missing_token(col)).try_cast("decimal(38,6)")
-    return F.when(as_decimal == F.floor(as_decimal), as_decimal.cast("bigint"))
+    text = F.trim(null_if_missing_token(col))
+    return F.when(text.rlike(WHOLE_NUMBER),
+                  F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast("bigint"))
 
 
 def normalize_name(name: str) -> str:

@@ -54,11 +54,13 @@ def clean_order_rows(rows: DataFrame) -> DataFrame:
     never survives either way, and filtering first keeps the NULL keys out
     of the shuffle.  Repeats are then compared with the date still as raw
     text, so lines differing only in date form or time of day both count.
-    Both the repeat removal and the sum are keyed by order and item, so one
-    hash exchange on (order_id, menu_id) serves the two aggregations.
+
+    Both the repeat removal and the sum run as partial aggregations before
+    their exchanges, so a row repeated many times (or a hot order) is
+    collapsed inside each map task instead of landing whole on one reducer.
     """
     complete = drop_incomplete_rows(rows.select(*ORDER_COLUMNS))
-    distinct = drop_duplicate_rows(complete.repartition("order_id", "menu_id"))
+    distinct = drop_duplicate_rows(complete)
     dated = distinct.withColumn("sales_date", require_date("sales_date", ORDER_DATE_FORMS, "sales_date"))
     return merge_order_lines(dated).select(*ORDER_KEY, "quantity")
 
