@@ -487,7 +487,8 @@ flagged AS (
                 AS promo
     FROM day_sales d
 ),
-promos AS (SELECT id, start_date, end_date FROM promotion_clean WHERE start_date <= end_date)
+promos AS (SELECT id, start_date, end_date FROM promotion_clean WHERE start_date <= end_date),
+stats AS (
 SELECT p.id, p.start_date, p.end_date,
        CAST((SELECT COUNT(*) FROM flagged f WHERE f.sales_date BETWEEN p.start_date AND p.end_date) AS INTEGER)
            AS promo_days,
@@ -496,9 +497,12 @@ SELECT p.id, p.start_date, p.end_date,
        CAST((SELECT COUNT(*) FROM flagged f WHERE f.sales_date >= p.start_date - 28
              AND f.sales_date < p.start_date AND NOT f.promo) AS INTEGER) AS base_days,
        (SELECT AVG(CAST(s AS DOUBLE)) FROM flagged f WHERE f.sales_date >= p.start_date - 28
-        AND f.sales_date < p.start_date AND NOT f.promo) AS base_avg,
+        AND f.sales_date < p.start_date AND NOT f.promo) AS base_avg
+FROM promos p
+)
+SELECT id, start_date, end_date, promo_days, promo_avg, base_days, base_avg,
        promo_avg / NULLIF(base_avg, 0) - 1 AS lift
-FROM promos p"""
+FROM stats"""
 
 PRICED_ORDER_LINES_SQL = f"""WITH {ALL_CLEAN_CTES}, {PROMOTED_LINES_CTE}
 SELECT order_id, menu_id, sales_date, quantity, effective_date, price, cogs, line_sales, line_cogs,
