@@ -79,16 +79,20 @@ def build_daily_item_aggregate(order_clean: DataFrame, menu_clean: DataFrame,
                                                      promotion_clean))
 
 
-def daily_sales(agg: DataFrame) -> DataFrame:
-    """Daily mart from the aggregate, numbered by sales_date then menu_id."""
-    rows = agg.select(
+def daily_sales_rows(agg: DataFrame) -> DataFrame:
+    """Daily mart rows from the aggregate, before numbering."""
+    return agg.select(
         "sales_date", "menu_id",
         F.col("quantity").alias("daily_quantity"),
         F.col("sales").alias("daily_sales"),
         F.col("cogs").alias("daily_cogs"),
         F.col("discount").alias("discount_value"),
         (F.col("gross_profit") - F.col("discount")).cast(DISCOUNT).alias("daily_profit"))
-    numbered = add_sequential_id(rows, "sales_id", ["sales_date"], ["menu_id"])
+
+
+def daily_sales(agg: DataFrame) -> DataFrame:
+    """Daily mart from the aggregate, numbered by sales_date then menu_id."""
+    numbered = add_sequential_id(daily_sales_rows(agg), "sales_id", ["sales_date"], ["menu_id"])
     return numbered.select("sales_id", "sales_date", "menu_id", "daily_quantity", "daily_sales",
                            "daily_cogs", "discount_value", "daily_profit")
 
