@@ -98,8 +98,8 @@ def refresh_idempotence(raw_orders: DataFrame, raw_menu: DataFrame, raw_promotio
         before, after = read_table(spark, snapshot[name]), read_table(spark, path)
         counts = row_counts(spark, {name: snapshot[name]}).withColumnRenamed("row_count", "rows_first")
         counts2 = row_counts(spark, {name: path}).withColumnRenamed("row_count", "rows_second")
-        verdict = same_rows(before, after).select(F.lit(name).alias("table_name"), "identical")
-        parts.append(counts.join(counts2, "table_name").join(verdict, "table_name"))
+        same = same_rows(before, after).select(F.lit(name).alias("table_name"), "identical")
+        parts.append(counts.join(counts2, "table_name").join(same, "table_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
