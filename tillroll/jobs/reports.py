@@ -271,3 +271,17 @@ def run_promotion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.plans.models import promotion_uplift_model
     i = clean_inputs(spark, data_dir)
     return promotion_uplift_model(i.order_clean, i.menu_clean, i.promotion_clean)
+
+
+def run_menu_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines the marts drop for want of a price, per item and month."""
+    from tillroll.plans.audits import menu_price_gaps
+    i = clean_inputs(spark, data_dir)
+    return menu_price_gaps(i.order_clean, i.menu_clean)
+
+
+def run_promotion_stacking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far overlapping promotions inflate counted quantity and sales."""
+    from tillroll.plans.audits import promotion_stacking_impact
+    i = clean_inputs(spark, data_dir)
+    return promotion_stacking_impact(i.order_clean, i.menu_clean, i.promotion_clean)
