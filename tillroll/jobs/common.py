@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.cleaning import clean_menu, clean_orders, clean_promotions
 from tillroll.plans.marts import build_daily_item_aggregate
+from tillroll.operators.sizing import spread_if_underpartitioned
 from tillroll.sources.tables import read_source
 
 
@@ -22,7 +23,9 @@ class CleanInputs:
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_source(spark, data_dir, "order_lines")
+    """The raw order-line export, spread over the cluster when its files
+    give fewer input splits than there are cores."""
+    return spread_if_underpartitioned(read_source(spark, data_dir, "order_lines"))
 
 
 def raw_menu(spark: SparkSession, data_dir: str) -> DataFrame:

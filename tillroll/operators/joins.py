@@ -26,8 +26,12 @@ def join_effective_prices(orders: DataFrame, menu: DataFrame,
     its date (``effective_date <= sales_date``); lines with none vanish."""
     m = menu.select("menu_id", "price", "cogs", "effective_date")
     m, _ = broadcast_if_small(m, max_broadcast_rows)
-    cond = (orders["menu_id"] == m["menu_id"]) & (orders["sales_date"] >= m["effective_date"])
-    return orders.join(m, cond, "inner").drop(m["menu_id"])
+    # A NULL comparison fails the inner join either way; written with
+    # coalesce, it does not make Catalyst infer an "is not null" filter on
+    # the sales date and push it below the cleaning aggregates, where it
+    # would parse every raw date text a second time.
+    in_effect = F.coalesce(orders["sales_date"] >= m["effective_date"], F.lit(False))
+    return orders.join(m, (orders["menu_id"] == m["menu_id"]) & in_effect, "inner").drop(m["menu_id"])
 
 
 def join_latest_price(orders: DataFrame, menu: DataFrame,

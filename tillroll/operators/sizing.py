@@ -20,3 +20,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tup
     if rows <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+def spread_if_underpartitioned(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin over ``min_partitions`` (default: the
+    cluster's parallelism) when the input yields fewer partitions.
+
+    A source stored as a few large files or row groups gives only a few
+    input splits, so a whole stage of per-row work would run in a handful
+    of tasks.  A large input has far more splits than the cluster has
+    cores, so there the check is false and no rows move.
+
+    Rows are hashed on their position in the input
+    (``monotonically_increasing_id``): unique per row, so even a row
+    repeated many times spreads evenly, and fixed for a given input, so a
+    recomputed task sends every row where it went before, without the sort
+    a round-robin repartition needs for that.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.monotonically_increasing_id())
+    return df
