@@ -1,0 +1,48 @@
+"""Size-checked broadcasts and spreading of under-split inputs."""
+
+from __future__ import annotations
+
+from fixtures import DAILY_SALES, as_text, raw_tables
+
+from tillroll.operators import joins, sizing
+from tillroll.plans import cleaning, marts
+
+
+def test_broadcast_only_below_bound(spark):
+    df = spark.range(10)
+    _, small = sizing.broadcast_if_small(df, 10)
+    _, large = sizing.broadcast_if_small(df, 9)
+    assert small and not large
+
+
+def test_marts_agree_without_broadcasts(spark, monkeypatch):
+    orders, menu, promotions = raw_tables(spark)
+    monkeypatch.setattr(joins, "PROMOTION_DAYS_MAX", 0)
+    original = sizing.broadcast_if_small
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda df, max_rows=0: original(df, 0))
+    agg = marts.build_daily_item_aggregate(cleaning.clean_orders(orders), cleaning.clean_menu(menu),
+                                           cleaning.clean_promotions(promotions))
+    plan = agg._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    assert as_text(marts.daily_sales(agg).orderBy("sales_id").collect()) == DAILY_SALES
+
+
+def test_spread_if_underpartitioned(spark):
+    one = spark.range(0, 1000, numPartitions=1)
+    spread = sizing.spread_if_underpartitioned(one, 8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=16)
+    assert sizing.spread_if_underpartitioned(many, 8) is many
+
+
+def test_month_bin_interval_join_matches_day_join(spark):
+    orders, menu, promotions = raw_tables(spark)
+    order_clean, menu_clean = cleaning.clean_orders(orders), cleaning.clean_menu(menu)
+    promotion_clean = cleaning.clean_promotions(promotions)
+    priced = marts.priced_order_lines(order_clean, menu_clean)
+    by_day = joins.join_active_promotions(priced, promotion_clean)
+    promos = promotion_clean.select(joins.F.col("id").alias("promotion_id"), "start_date", "end_date",
+                                    "disc_value", "max_disc")
+    by_month = joins._join_by_month_bins(priced, promos, "sales_date").select(*by_day.columns)
+    assert sorted(by_day.collect()) == sorted(by_month.collect())

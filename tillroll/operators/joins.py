@@ -84,9 +84,32 @@ def join_active_promotions(lines: DataFrame, promotions: DataFrame, point: str =
         days, _ = broadcast_if_small(days, max_days)
         joined = lines.join(days, lines[point] == days["day"], "left").drop("day")
         return joined
-    promos_b, _ = broadcast_if_small(promos)
-    cond = lines[point].between(promos_b["start_date"], promos_b["end_date"])
-    return lines.join(promos_b, cond, "left").drop("start_date", "end_date")
+    promos_b, small = broadcast_if_small(promos)
+    if small:
+        cond = lines[point].between(promos_b["start_date"], promos_b["end_date"])
+        return lines.join(promos_b, cond, "left").drop("start_date", "end_date")
+    return _join_by_month_bins(lines, promos, point)
+
+
+def _join_by_month_bins(lines: DataFrame, promos: DataFrame, point: str) -> DataFrame:
+    """The interval join for promotion tables too large to broadcast or to
+    expand to days: each promotion is copied once per calendar month it
+    covers, and lines join on their month (an equi-key Spark can shuffle)
+    plus the exact range test.  Open-ended ranges are clipped to the lines'
+    own date span first, so no promotion yields months the data never
+    reaches."""
+    span = lines.agg(F.min(point).alias("lo"), F.max(point).alias("hi")).first()
+    if span["lo"] is None:
+        return lines.join(promos.limit(0), F.lit(False), "left").drop("start_date", "end_date")
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
+    first = F.trunc(F.greatest("start_date", lo), "month")
+    last = F.trunc(F.least("end_date", hi), "month")
+    bins = (promos.where((F.col("start_date") <= F.col("end_date")) & (F.col("start_date") <= hi)
+                         & (F.col("end_date") >= lo))
+            .select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("_bin"), *promos.columns))
+    keyed = lines.withColumn("_line_bin", F.trunc(point, "month"))
+    cond = (keyed["_line_bin"] == bins["_bin"]) & keyed[point].between(bins["start_date"], bins["end_date"])
+    return keyed.join(bins, cond, "left").drop("_line_bin", "_bin", "start_date", "end_date")
 
 
 def daily_promotion_terms(promotions: DataFrame) -> DataFrame:

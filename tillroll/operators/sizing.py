@@ -12,19 +12,21 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when a count proves it is small.
 
-    The count runs on the dimension, never on the fact table.  Beyond the
-    bound the plain DataFrame is returned and Spark chooses a shuffle join
-    (with adaptive skew handling for hot keys).
+    The count runs on the dimension, never on the fact table, and stops
+    after ``max_rows + 1`` rows, so proving a large side too big costs no
+    more than the bound.  Beyond the bound the plain DataFrame is returned
+    and Spark chooses a shuffle join (with adaptive skew handling for hot
+    keys).
     """
-    rows = df.count()
+    rows = df.limit(max_rows + 1).count()
     if rows <= max_rows:
         return F.broadcast(df), True
     return df, False
 
 
 def spread_if_underpartitioned(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin over ``min_partitions`` (default: the
-    cluster's parallelism) when the input yields fewer partitions.
+    """Spread rows evenly over ``min_partitions`` (default: the cluster's
+    parallelism) when the input yields fewer partitions.
 
     A source stored as a few large files or row groups gives only a few
     input splits, so a whole stage of per-row work would run in a handful
