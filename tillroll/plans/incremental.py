@@ -146,7 +146,10 @@ class MonthlyStore:
         the staged rows and order_clean; returns the months touched."""
         spark = rows.sparkSession
         incoming = rows.checkpoint(eager=True)
-        months = incoming.select(MONTH).distinct().checkpoint(eager=True)
+        # The touched months are few (bounded by the calendar), so they come
+        # to the driver and go back as a small table to prune partitions.
+        touched = [r[0] for r in incoming.select(MONTH).distinct().collect()]
+        months = spark.createDataFrame([(m,) for m in touched], f"{MONTH} date")
         seen = self._read(spark, self.rows_path, months, ROWS_SCHEMA)
         same = [incoming[c].eqNullSafe(seen[c]) for c in ROW_KEY]
         cond = same[0]

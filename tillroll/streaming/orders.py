@@ -46,6 +46,11 @@ def run_order_stream(spark: SparkSession, source: str, store: MonthlyStore, chec
     if unknown:
         raise ValueError(f"unknown marts {sorted(unknown)}; expected some of {MARTS}")
     rows = distinct_order_rows(order_line_stream(spark, source, max_files_per_trigger))
+    # The static dimensions are cleaned once per run, not once per batch.
+    if menu_clean is not None:
+        menu_clean = menu_clean.checkpoint(eager=True)
+    if promotion_clean is not None:
+        promotion_clean = promotion_clean.checkpoint(eager=True)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         months = store.merge_rows(batch)
