@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.dates import week_start
 from tillroll.jobs.common import clean_inputs, materialized_aggregate, raw_orders
+from tillroll.operators.sizing import broadcast_if_small
 from tillroll.plans import cleaning, marts
 from tillroll.session import checkpoint_root, fresh_work_dir
 from tillroll.sources.tables import read_table, replace_table, table_path
@@ -71,11 +73,9 @@ def run_weekly_promotion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest rate and cap of the promotions covering each Monday that
     starts a week with sales."""
     inputs = clean_inputs(spark, data_dir)
-    from pyspark.sql import functions as F
-    from tillroll.functions.dates import week_start
     weeks = inputs.order_clean.select(week_start("sales_date").alias("week_start")).distinct()
-    terms = marts.weekly_promotion_terms(inputs.promotion_clean)
-    return weeks.join(F.broadcast(terms), "week_start", "inner").select(
+    terms, _ = broadcast_if_small(marts.weekly_promotion_terms(inputs.promotion_clean))
+    return weeks.join(terms, "week_start", "inner").select(
         "week_start", "max_rate", "max_cap", "promotions")
 
 

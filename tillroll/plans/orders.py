@@ -113,12 +113,14 @@ def stratified_order_sample(order_clean: DataFrame, fraction: float = 0.01, seed
     order gets the same decision without grouping, the same seed gives the
     same sample, and the 99% of rows not drawn are dropped before any
     shuffle.  The stratum (year and month of the order's first date) is
-    attached to the drawn rows only.
+    attached to the drawn rows only, from a grouped minimum joined back (a
+    very large order is split across tasks by adaptive execution rather
+    than sorted in one window).
     """
     draw = (F.abs(F.xxhash64(F.col("order_id"), F.lit(seed))) % 1_000_000) < int(fraction * 1_000_000)
     picked = order_clean.where(draw)
-    first = F.min("sales_date").over(Window.partitionBy("order_id"))
-    return picked.withColumn("_first", first).select(
+    firsts = picked.groupBy("order_id").agg(F.min("sales_date").alias("_first"))
+    return picked.join(firsts, "order_id").select(
         F.year("_first").cast("int").alias("year"), F.month("_first").cast("int").alias("month"),
         "order_id", "menu_id", "sales_date", "quantity")
 
@@ -141,7 +143,7 @@ def weekday_seasonality_index(order_clean: DataFrame) -> DataFrame:
     item_dow = order_clean.select("menu_id").distinct() \
         .select("menu_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_of_week"))
     full = item_dow.join(units, ["menu_id", "day_of_week"], "left") \
-        .join(F.broadcast(dow_days), "day_of_week", "inner")
+        .join(F.broadcast(dow_days), "day_of_week", "inner")  # seven rows, one per weekday
     avg_units = F.coalesce(F.col("units"), F.lit(0)).cast("double") / F.col("dow_days")
     total = F.sum(F.coalesce(F.col("units"), F.lit(0))).over(Window.partitionBy("menu_id"))
     mean_all = total.cast("double") / F.col("range_days")
@@ -259,17 +261,28 @@ def flag_bad_order_rows(raw: DataFrame) -> DataFrame:
     """Every raw order row with ``reason``: NULL when cleaning keeps it,
     'duplicate' for a later repeat of a kept row (quantity tokens mapped,
     row_index ignored, the smallest row_index stays), or 'missing_<column>'
-    for the first NULL among order_id, menu_id, quantity, sales_date."""
-    q = parse_whole_number("quantity")
-    d = raw.withColumn("_q", q)
-    w = Window.partitionBy("order_id", "menu_id", "_q", "sales_date").orderBy("row_index")
-    d = d.withColumn("_copy", F.row_number().over(w))
-    reason = (F.when(F.col("_copy") > 1, F.lit("duplicate"))
+    for the first NULL among order_id, menu_id, quantity, sales_date.
+
+    Copies are told apart by a tag given to each raw row once (the rows are
+    checkpointed with it, so it never changes).  The kept copy of a repeat
+    group is a grouped minimum, reduced in every map task first, so even a
+    group of copies holding a large share of all rows costs one small
+    partial result per task; rows then meet the kept tags by a join on the
+    tag, which is unique and so has no hot key.
+    """
+    key = ["order_id", "menu_id", "_q", "sales_date"]
+    tagged = (raw.withColumn("_q", parse_whole_number("quantity"))
+              .withColumn("_tag", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    kept = tagged.groupBy(*key).agg(F.min(F.struct("row_index", "_tag")).alias("_first")) \
+        .select(F.col("_first._tag").alias("_tag"), F.lit(True).alias("_kept"))
+    d = tagged.join(kept, "_tag", "left")
+    reason = (F.when(F.col("_kept").isNull(), F.lit("duplicate"))
               .when(F.col("order_id").isNull(), F.lit("missing_order_id"))
               .when(F.col("menu_id").isNull(), F.lit("missing_menu_id"))
               .when(F.col("_q").isNull(), F.lit("missing_quantity"))
               .when(F.col("sales_date").isNull(), F.lit("missing_sales_date")))
-    return d.withColumn("reason", reason).drop("_q", "_copy")
+    return d.select(*raw.columns, reason.alias("reason"))
 
 
 def menu_price_history(menu_clean: DataFrame) -> DataFrame:
@@ -346,7 +359,8 @@ def promotion_effectiveness(order_clean: DataFrame, menu_clean: DataFrame, promo
     day_sales = priced.groupBy("sales_date").agg(
         F.sum((F.col("quantity").cast("decimal(20,0)") * F.col("price"))).alias("day_sales"))
     covered = promotion_days(promotion_clean, ("id",)).select("day").distinct().withColumn("_promo", F.lit(True))
-    days = day_sales.join(F.broadcast(covered), day_sales["sales_date"] == covered["day"], "left") \
+    covered, _ = broadcast_if_small(covered)
+    days = day_sales.join(covered, day_sales["sales_date"] == covered["day"], "left") \
         .select("sales_date", "day_sales", F.coalesce("_promo", F.lit(False)).alias("_promo"))
     rows = promotion_clean.where(F.col("start_date") <= F.col("end_date")).select("id", "start_date", "end_date")
     keys = ["id", "start_date", "end_date"]
