@@ -46,3 +46,16 @@ def test_month_bin_interval_join_matches_day_join(spark):
                                     "disc_value", "max_disc")
     by_month = joins._join_by_month_bins(priced, promos, "sales_date").select(*by_day.columns)
     assert sorted(by_day.collect()) == sorted(by_month.collect())
+
+
+def test_replace_table_drops_old_partitions(spark, scratch):
+    from tillroll.sources.tables import read_table, replace_table
+
+    path = f"{scratch}/t"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "v int, p string"), path, partition_by=["p"])
+        replace_table(spark.createDataFrame([(3, "b")], "v int, p string"), path, partition_by=["p"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(3, "b")]

@@ -35,7 +35,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     The input of ``df`` must not be the table being replaced: Spark would
     delete the files it is about to read.
     """
-    writer = df.write.format(format).mode("overwrite").options(**options)
+    # A replace is always whole: static overwrite drops partitions the new
+    # data no longer has, whatever the session's partition overwrite mode.
+    writer = df.write.format(format).mode("overwrite").option("partitionOverwriteMode", "static") \
+        .options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
