@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.common import (clean_inputs, materialized_aggregate, raw_menu, raw_orders,
                                   raw_promotions)
-from tillroll.plans import cleaning, marts, orders, reports
+from tillroll.plans import audits, baskets, cleaning, marts, models, orders, reports
 from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_table, replace_table, table_path
 
@@ -230,58 +230,49 @@ def run_promotion_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_item_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items bought in the same order, with support, confidence and lift."""
-    from tillroll.plans.baskets import item_pair_cooccurrence
-    return item_pair_cooccurrence(clean_inputs(spark, data_dir).order_clean)
+    return baskets.item_pair_cooccurrence(clean_inputs(spark, data_dir).order_clean)
 
 
 def run_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item sets in at least half a percent of baskets."""
-    from tillroll.plans.baskets import frequent_itemsets
-    return frequent_itemsets(clean_inputs(spark, data_dir).order_clean)
+    return baskets.frequent_itemsets(clean_inputs(spark, data_dir).order_clean)
 
 
 def run_co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of items linked by strong co-purchase."""
-    from tillroll.plans.baskets import co_purchase_components
-    return co_purchase_components(clean_inputs(spark, data_dir).order_clean)
+    return baskets.co_purchase_components(clean_inputs(spark, data_dir).order_clean)
 
 
 def run_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, slope of log weekly units on log price."""
-    from tillroll.plans.models import price_elasticity
     i = clean_inputs(spark, data_dir)
-    return price_elasticity(i.order_clean, i.menu_clean)
+    return models.price_elasticity(i.order_clean, i.menu_clean)
 
 
 def run_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of busy items for the 28 days after the training data."""
-    from tillroll.plans.models import demand_forecast
-    return demand_forecast(clean_inputs(spark, data_dir).order_clean.checkpoint(eager=True))
+    return models.demand_forecast(clean_inputs(spark, data_dir).order_clean.checkpoint(eager=True))
 
 
 def run_item_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items clustered by weekday and month sales profile."""
-    from tillroll.plans.models import item_clustering
-    return item_clustering(clean_inputs(spark, data_dir).order_clean)
+    return models.item_clustering(clean_inputs(spark, data_dir).order_clean)
 
 
 def run_promotion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra daily units per promotion and item, controlling for trend,
     weekday and price."""
-    from tillroll.plans.models import promotion_uplift_model
     i = clean_inputs(spark, data_dir)
-    return promotion_uplift_model(i.order_clean, i.menu_clean, i.promotion_clean)
+    return models.promotion_uplift_model(i.order_clean, i.menu_clean, i.promotion_clean)
 
 
 def run_menu_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines the marts drop for want of a price, per item and month."""
-    from tillroll.plans.audits import menu_price_gaps
     i = clean_inputs(spark, data_dir)
-    return menu_price_gaps(i.order_clean, i.menu_clean)
+    return audits.menu_price_gaps(i.order_clean, i.menu_clean)
 
 
 def run_promotion_stacking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far overlapping promotions inflate counted quantity and sales."""
-    from tillroll.plans.audits import promotion_stacking_impact
     i = clean_inputs(spark, data_dir)
-    return promotion_stacking_impact(i.order_clean, i.menu_clean, i.promotion_clean)
+    return audits.promotion_stacking_impact(i.order_clean, i.menu_clean, i.promotion_clean)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sunday_week_number, week_start
 from tillroll.functions.money import capped_discount, zero_if_missing
-from tillroll.operators.joins import join_active_promotions, join_effective_prices, promotion_days
+from tillroll.operators.joins import (join_active_promotions, join_best_promotion, join_effective_prices,
+                                      join_latest_price, promotion_days)
 from tillroll.operators.sizing import broadcast_if_small
 from tillroll.operators.windows import add_sequential_id, running_totals
 
@@ -177,8 +178,6 @@ def latest_price_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
                              promotion_clean: DataFrame) -> DataFrame:
     """Daily mart where each line takes only the price version in force on
     its date; promotions still fan out and unpriced lines are dropped."""
-    from tillroll.operators.joins import join_latest_price
-
     priced = join_latest_price(order_clean.select("order_id", "menu_id", "sales_date", "quantity"), menu_clean)
     lines = line_measures(priced.where(F.col("price").isNotNull()))
     return daily_sales(daily_item_aggregate(promoted_order_lines(lines, promotion_clean)))
@@ -189,7 +188,5 @@ def best_promotion_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
     """Daily mart where each line keeps only its single best promotion (the
     largest capped discount, ties to the highest id); price versions still
     fan out."""
-    from tillroll.operators.joins import join_best_promotion
-
     priced = priced_order_lines(order_clean, menu_clean)
     return daily_sales(daily_item_aggregate(join_best_promotion(priced, promotion_clean)))
