@@ -1,6 +1,6 @@
 """Full refresh of the warehouse: clean, stage, build marts, publish.
 
-One Spark application does what used to be a chain of hand-offs: the three
+One Spark application runs the whole chain of steps: the three
 sources are cleaned and staged with the calendar, the marts are built from
 the staged tables (never from in-memory leftovers), and whole copies of the
 marts are published under their own names.  Every write replaces its table,
