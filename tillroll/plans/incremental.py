@@ -150,6 +150,8 @@ class MonthlyStore:
         # to the driver and go back as a small table to prune partitions.
         touched = [r[0] for r in incoming.select(MONTH).distinct().collect()]
         months = spark.createDataFrame([(m,) for m in touched], f"{MONTH} date")
+        if not touched:
+            return months
         seen = self._read(spark, self.rows_path, months, ROWS_SCHEMA)
         same = [incoming[c].eqNullSafe(seen[c]) for c in ROW_KEY]
         cond = same[0]

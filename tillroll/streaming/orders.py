@@ -54,6 +54,8 @@ def run_order_stream(spark: SparkSession, source: str, store: MonthlyStore, chec
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         months = store.merge_rows(batch)
+        if not months.head(1):
+            return
         if "daily" in marts:
             store.build_daily(spark, menu_clean, promotion_clean, months)
         if "weekly" in marts:
