@@ -38,3 +38,23 @@ reach(src, dst) AS (
 components AS (SELECT src AS menu_id, MIN(dst) AS component_id FROM reach GROUP BY src)
 SELECT menu_id, component_id, CAST(COUNT(*) OVER (PARTITION BY component_id) AS BIGINT) AS component_size
 FROM components"""
+
+# Frequent item sets level by level: every frequent set is extended by each
+# larger item of the baskets containing it, and kept while it stays frequent.
+FREQUENT_ITEMSETS_SQL = f"""WITH RECURSIVE {ORDER_CLEAN_CTE},
+basket_items AS (SELECT DISTINCT order_id, menu_id FROM order_clean WHERE quantity > 0),
+basket_sets AS (SELECT order_id, list(menu_id) AS items FROM basket_items GROUP BY order_id),
+total AS (SELECT COUNT(*) AS n FROM basket_sets),
+frequent(items, baskets) AS (
+    SELECT [menu_id], COUNT(*) FROM basket_items GROUP BY menu_id
+    HAVING COUNT(*) >= 0.005 * (SELECT n FROM total)
+    UNION ALL
+    SELECT list_append(f.items, x.menu_id), COUNT(*)
+    FROM frequent f JOIN basket_sets b ON list_has_all(b.items, f.items)
+    JOIN basket_items x ON x.order_id = b.order_id AND x.menu_id > f.items[-1]
+    GROUP BY f.items, x.menu_id
+    HAVING COUNT(*) >= 0.005 * (SELECT n FROM total)
+)
+SELECT items, CAST(len(items) AS INTEGER) AS size, CAST(baskets AS BIGINT) AS baskets,
+       baskets / (SELECT CAST(n AS DOUBLE) FROM total) AS support
+FROM frequent"""
