@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a job of this library expects; callers may override any of them.
 DEFAULT_CONF = {
@@ -51,3 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_through(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and
+    read it back.
+
+    Later steps that use the result several times neither recompute it nor
+    depend on the executors that made it.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
