@@ -6,10 +6,13 @@ parameters meant for production.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import simhash
+from tillroll.llm import decontamination, simhash, token_records
+from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_source
 
 
@@ -17,3 +20,28 @@ def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_source(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document consists of benchmark passages."""
+    hits = decontamination.benchmark_hits(read_source(spark, data_dir, "documents"),
+                                          read_source(spark, data_dir, "benchmark"))
+    return hits.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"), "spans")
+
+
+def default_tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def run_token_records(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write every document as a token record and read the files back: where
+    each sequence starts, its length and a checksum of its ids."""
+    folder = fresh_work_dir(spark, "token-records")
+    token_records.write_token_records(read_source(spark, data_dir, "documents"), folder,
+                                      tokenizer_file or default_tokenizer_file())
+    return token_records.read_token_records(spark, folder) \
+        .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
