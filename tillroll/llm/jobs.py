@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, simhash, token_records
+from tillroll.llm import decontamination, mixing, simhash, token_records, toxicity
 from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_source
 
@@ -45,3 +45,22 @@ def run_token_records(spark: SparkSession, data_dir: str, tokenizer_file: str |
                                       tokenizer_file or default_tokenizer_file())
     return token_records.read_token_records(spark, folder) \
         .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+#: A source's documents appear at most this many times as often as another's.
+MAX_REPETITION = 2.0
+
+
+def run_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mixture: which documents each block holds, in order."""
+    mixed = mixing.mix_sources(read_source(spark, data_dir, "documents"), max_repetition=MAX_REPETITION)
+    return mixed.select("doc_id", "source", "mix_pass", "mix_block", "mix_order")
+
+
+def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, from a model fitted on the
+    labels that are not held out."""
+    docs = read_source(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_source(spark, data_dir, "labels"))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
