@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, mixing, simhash, token_records, toxicity
+from tillroll.llm import decontamination, html_text, mixing, quality, simhash, token_records, toxicity, vector_search
 from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_source
 
@@ -64,3 +64,23 @@ def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_source(spark, data_dir, "labels"))
     return toxicity.score_texts(docs, model).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_source(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def run_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of one vector in a hundred among all vectors."""
+    vectors = vector_search.quantised(read_source(spark, data_dir, "embeddings"))
+    return vector_search.top_matches(vectors.where("id % 100 = 0"), vectors, k=10)
+
+
+def run_quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is selected: more likely
+    than not to reach the highest grade."""
+    docs = read_source(spark, data_dir, "documents")
+    graded = quality.grade_texts(docs, quality.train(docs, read_source(spark, data_dir, "labels")))
+    return graded.withColumn("selected", F.col("tail_probability") >= 0.5)
