@@ -67,7 +67,7 @@ def test_contaminated_documents_go_and_clean_ones_stay(spark):
         "doc_id bigint, text string, source string")
     kept = drop_contaminated(docs, spark.createDataFrame([(7, passage)], "item_id bigint, text string"))
     assert kept.columns == docs.columns
-    assert sorted(r["source"] for r in kept.collect()) == ["c", "d", "e", "f"]
+    assert sorted(r["source"] for r in kept.collect()) == ["c", "d", "f"]
 
 
 def test_empty_tables_and_size_bound(spark, monkeypatch):

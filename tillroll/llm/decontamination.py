@@ -20,6 +20,7 @@ from itertools import repeat
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,20 +87,25 @@ def character_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, in
     return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs]
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_id: str = "doc_id",
-                   text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its word count, the words inside benchmark
-    windows, the sorted ids of the items found and the hit passages as
-    character spans of the original text.
+def shared_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Broadcast:
+    """The benchmark's distinct items, sent to every executor.
 
-    Raises ``ValueError`` if the benchmark has over ``MAX_BENCHMARK_WORDS``
-    words.  Split such a benchmark and search for each part.
+    Raises ``ValueError`` if they have over ``MAX_BENCHMARK_WORDS`` words.
+    Split such a benchmark and search for each part.
     """
-    items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).distinct()
+    items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).distinct()
     size = items.agg(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN)))).first()[0]
     if (size or 0) > MAX_BENCHMARK_WORDS:
         raise ValueError(f"the benchmark may have {MAX_BENCHMARK_WORDS} words at most; search for it in parts")
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
+    return benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_id: str = "doc_id",
+                   text: str = "text") -> DataFrame:
+    """Per row of ``docs``: its word count, the words inside benchmark
+    windows, the sorted ids of the items found and the hit passages as
+    character spans of the original text."""
+    shared = shared_items(benchmark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PassageFinder(shared.value, window)
@@ -108,8 +114,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 body = value.as_py()
                 n_words, runs, found = finder.find(body)
-                rows.append({"doc_id": key, "n_words": n_words, "n_hit": sum(b - a for a, b in runs),
-                             "items": sorted(found), "spans": character_spans(body, runs) if runs else []})
+                rows.append({"doc_id": key, "n_words": n_words, "n_hit": hit_words(runs), "items": sorted(found),
+                             "spans": character_spans(body, runs) if runs else []})
             yield pa.RecordBatch.from_pylist(rows, schema=_HIT_ARROW)
 
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(run, HIT_SCHEMA)
@@ -120,15 +126,28 @@ _HIT_ARROW = pa.schema([
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
 
-def is_contaminated(min_share: int = 20) -> F.Column:
-    """True where at least one word in ``min_share`` lies in a benchmark window."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") * min_share >= F.col("n_words"))
+def hit_words(runs: list[tuple[int, int]]) -> int:
+    return sum(b - a for a, b in runs)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_id: str = "doc_id",
-                      text: str = "text") -> DataFrame:
-    """``docs`` without its contaminated documents, all columns kept.  Rows
-    without an id stay."""
-    hits = benchmark_hits(docs, benchmark, window, doc_id, text)
-    bad = hits.where(is_contaminated()).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(bad, doc_id, "left_anti").select(docs.columns)
+def is_contaminated(n_hit, n_words):
+    """True where at least one word in twenty lies in a benchmark window;
+    for numbers and for columns."""
+    return (n_hit > 0) & (n_hit * 20 >= n_words)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, text: str = "text") -> DataFrame:
+    """``docs`` without its contaminated rows, all columns kept.  Rows are
+    filtered where they are read, without a shuffle."""
+    shared = shared_items(benchmark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = PassageFinder(shared.value, window)
+        for batch in batches:
+            keep = []
+            for value in batch.column(batch.schema.get_field_index(text)):
+                n_words, runs, _ = finder.find(value.as_py())
+                keep.append(not is_contaminated(hit_words(runs), n_words))
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

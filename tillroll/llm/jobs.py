@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, html_text, mixing, quality, simhash, token_records, toxicity, vector_search
+from tillroll.llm import (decontamination, html_text, mixing, quality, simhash, surrogates, token_records, toxicity,
+                          vector_search)
 from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_source
 
@@ -29,7 +30,7 @@ def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame
     return hits.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        decontamination.is_contaminated().alias("contaminated"), "spans")
+        decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"), "spans")
 
 
 def default_tokenizer_file() -> str:
@@ -84,3 +85,10 @@ def run_quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_source(spark, data_dir, "documents")
     graded = quality.grade_texts(docs, quality.train(docs, read_source(spark, data_dir, "labels")))
     return graded.withColumn("selected", F.col("tail_probability") >= 0.5)
+
+
+def run_personal_data_surrogates(spark: SparkSession, data_dir: str, key: str = "tillroll") -> DataFrame:
+    """Every document's text with personal data replaced.  The default key
+    gives repeatable results; pass a secret one for text that leaves the house."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)

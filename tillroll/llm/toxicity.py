@@ -164,8 +164,13 @@ def score_texts(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", t
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents scored 0.5 or higher, all columns kept.
-    Rows without an id stay."""
-    scores = score_texts(docs, train(docs, labels, doc_id, text), doc_id, text)
-    bad = scores.where("score >= 0.5").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(bad, doc_id, "left_anti").select(docs.columns)
+    """``docs`` without the rows scored 0.5 or higher, all columns kept.  Rows
+    are filtered where they are read, without a shuffle."""
+    model = train(docs, labels, doc_id, text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text))
+            yield batch.filter(pa.array([model.score(t.as_py()) < 0.5 for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
