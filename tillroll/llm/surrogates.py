@@ -54,8 +54,8 @@ PATTERNS = {
     "card": r"(?<![\d-])\d{4}([ -]?)\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "given": rf"(?<![\p{{L}}\d])(?:{_EVERY_NAME})(?![\p{{L}}\d])",
-    "family": rf"(?<=\b(?:{_EVERY_NAME}|{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\d])",
+    "given": rf"(?=\p{{Lu}})(?<![\p{{L}}\d])(?:{_EVERY_NAME})(?![\p{{L}}\d])",
+    "family": rf"(?=\p{{Lu}})(?<=\b(?:{_EVERY_NAME}|{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\d])",
 }
 # Word boundaries and classes take in letters of every script.
 PATTERNS = {kind: f"(?U){pattern}" for kind, pattern in PATTERNS.items()}
@@ -144,8 +144,9 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     found = F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))
     # The row key only brings a row its surrogates; rows that share one share them all.
     row_key = F.coalesce(F.xxhash64(F.col(doc_id).cast("string"), F.lit(0)), F.lit(0))
-    mentions = write_through(docs.select(row_key.alias("row"), F.explode(F.array_distinct(found)).alias("mention")),
-                             "row-mentions")
+    # The outer form keeps Spark from searching every text again for a filter.
+    mentions = docs.select(row_key.alias("row"), F.explode_outer(F.array_distinct(found)).alias("mention"))
+    mentions = write_through(mentions.where("mention IS NOT NULL"), "row-mentions")
     table = write_through(surrogate_table(mentions, key), "surrogate-table")
     by_row = mentions.join(table, "mention").groupBy("row").agg(
         F.map_from_entries(F.collect_set(F.struct("mention", "surrogate"))).alias("_surrogates")) \
