@@ -83,5 +83,7 @@ def test_forecast_beats_naive(inputs):
         return j.agg(F.sum(F.abs(F.col("forecast_units") - F.coalesce("units", F.lit(0))))).first()[0]
 
     assert fc.where(F.col("forecast_units") < 0).count() == 0
+    assert fc.where("menu_id IS NULL").count() == 0
+    assert {r["count"] for r in fc.groupBy("menu_id").count().collect()} == {28}
     assert fc.select("forecast_date").distinct().count() == 28
     assert error(fc) < error(models.naive_weekly_forecast(oc))

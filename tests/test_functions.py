@@ -44,7 +44,7 @@ def test_week_numbers_match_strftime_over_many_years(spark):
 
 
 def test_order_date_forms(spark):
-    texts = ["2024-01-02", "2024-01-02 13:45:00", "1/2/2024", "01/02/2024", "2024/01/02", " 2024-01-02 "]
+    texts = ["2024-01-02", "2024-01-02 13:45:00", "01/02/2024", "01/02/2024", "2024/01/02", " 2024-01-02 "]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(require_date("t", ORDER_DATE_FORMS, "date")).collect()]
     assert got == [dt.date(2024, 1, 2)] * len(texts)
@@ -81,3 +81,14 @@ def test_capped_discount_null_rules(spark):
     assert [(r[0], r[1]) for r in out] == [
         (Decimal("10.000000"), Decimal("10.000000")), (Decimal("25.000000"), Decimal("25.000000")),
         (None, Decimal("25.000000")), (Decimal("-10.000000"), Decimal("-10.000000"))]
+
+
+def test_date_forms_of_each_source(spark):
+    from tillroll.functions.dates import ORDER_DATE_FORMS, PROMOTION_DATE_FORMS, parse_date_forms
+
+    texts = ["2024-03-05", "2024-03-05 00:00:00", "2024-03-05 13:45:00", "03/05/2024", "3/5/2024"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    accepted = {forms: {r["t"] for r in df.where(parse_date_forms("t", forms).isNotNull()).collect()}
+                for forms in (ORDER_DATE_FORMS, PROMOTION_DATE_FORMS)}
+    assert set(texts) - accepted[ORDER_DATE_FORMS] == {"3/5/2024"}
+    assert set(texts) - accepted[PROMOTION_DATE_FORMS] == {"2024-03-05 13:45:00"}

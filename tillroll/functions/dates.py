@@ -28,17 +28,19 @@ def _month_first(text: Column) -> Column:
 DATE_FORMS = {
     "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", lambda t: t),
     "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} " + _TIME_OF_DAY + "$", lambda t: F.substring(t, 1, 10)),
+    "yyyy-MM-dd 00:00:00": (r"^\d{4}-\d{2}-\d{2} 00:00:00$", lambda t: F.substring(t, 1, 10)),
+    "MM/dd/yyyy": (r"^\d{2}/\d{2}/\d{4}$", _month_first),
     "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", _month_first),
     "yyyy/MM/dd": (r"^\d{4}/\d{2}/\d{2}$", lambda t: F.translate(t, "/", "-")),
 }
 
 # Date text forms accepted in the order export: ISO date, ISO date with time
 # of day, month-first with slashes, year-first with slashes.
-ORDER_DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "yyyy/MM/dd")
+ORDER_DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy", "yyyy/MM/dd")
 
 # Date text forms accepted in the promotion sheet: ISO date, month-first with
-# slashes, ISO date with a time of day (midnight in practice).
-PROMOTION_DATE_FORMS = ("yyyy-MM-dd", "M/d/yyyy", "yyyy-MM-dd HH:mm:ss")
+# slashes, ISO date at midnight.
+PROMOTION_DATE_FORMS = ("yyyy-MM-dd", "M/d/yyyy", "yyyy-MM-dd 00:00:00")
 
 
 def _col(c: Column | str) -> Column:

@@ -122,16 +122,17 @@ class MonthlyStore:
         else:
             df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
         if months is not None:
-            df = df.join(F.broadcast(months), MONTH, "left_semi")
+            # As literals, the months prune the partitions that are read.
+            df = df.where(F.col(MONTH).isin([r[0] for r in months.select(MONTH).distinct().collect()]))
         return df
 
     def load(self, raw: DataFrame) -> None:
         """Initial load: stage the distinct rows and order_clean of ``raw``."""
-        rows = distinct_order_rows(raw).checkpoint(eager=True)
-        rows.write.mode("overwrite").partitionBy(MONTH).parquet(self.rows_path)
+        distinct_order_rows(raw).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(MONTH).parquet(self.rows_path)
         spark = raw.sparkSession
         order_clean_from_rows(self._read(spark, self.rows_path)).write.mode("overwrite") \
-            .partitionBy(MONTH).parquet(self.order_clean_path)
+            .option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(self.order_clean_path)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a raw batch into the staged rows and order_clean, in place.
