@@ -90,7 +90,7 @@ class ToxicityModel:
 
 def _presence(texts: Iterable[str], features: dict[str, int]) -> np.ndarray:
     rows = [[features[f] for f in text_features(t, features)] for t in texts]
-    out = np.zeros((len(rows), len(features)), np.float32)
+    out = np.zeros((len(rows), len(features)))
     for i, found in enumerate(rows):
         out[i, found] = 1
     return out
