@@ -6,7 +6,7 @@ import datetime as dt
 import itertools
 from collections import Counter
 
-from tillroll.plans.baskets import connected_components, frequent_itemsets, item_pair_cooccurrence
+from tillroll.plans.baskets import frequent_itemsets, item_families, item_pair_cooccurrence
 
 # (order_id, menu_id, day, quantity): order 3 buys item 1 on two dates,
 # order 4 has only a refund line, order 5 a zero line next to a real one.
@@ -63,7 +63,13 @@ def test_frequent_itemsets_match_brute_force(spark):
     assert all(r["size"] == len(k) and abs(r["support"] - r["baskets"] / n) < 1e-12 for k, r in got.items())
 
 
-def test_connected_components(spark):
+def test_item_families(spark):
     edges = spark.createDataFrame([(5, 3), (3, 9), (9, 12), (20, 21), (7, 7)], "item_a bigint, item_b bigint")
-    got = {r["menu_id"]: r["component_id"] for r in connected_components(edges).collect()}
+    got = {r["menu_id"]: r["component_id"] for r in item_families(edges).collect()}
     assert got == {3: 3, 5: 3, 9: 3, 12: 3, 20: 20, 21: 20, 7: 7}
+
+
+def test_long_chain_of_items_is_one_family(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 150)], "item_a bigint, item_b bigint")
+    got = {r["menu_id"]: r["component_id"] for r in item_families(edges).collect()}
+    assert got == dict.fromkeys(range(1, 151), 1)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.components import connected_components
 from tillroll.operators.sizing import broadcast_if_small
 
 PAIR_SCHEMA = "item_a bigint, item_b bigint, together bigint"
@@ -107,31 +108,11 @@ def frequent_itemsets(order_clean: DataFrame, min_support: float = 0.005) -> Dat
         (F.col("freq") / F.lit(n)).cast("double").alias("support"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """``(menu_id, component_id)`` for every vertex of the undirected edge
-    list ``(item_a, item_b)``: the smallest vertex id reachable from it.
-
-    Labels start as the vertex itself and each round takes the smallest
-    label among a vertex and its neighbours, until no label changes.  Each
-    round is checkpointed, so lineage stays one round long.
-    """
-    both = edges.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst")) \
-        .union(edges.select(F.col("item_b").alias("src"), F.col("item_a").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("menu_id")).distinct() \
-        .withColumn("component_id", F.col("menu_id")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offers = both.join(labels.withColumnRenamed("menu_id", "dst"), "dst") \
-            .select(F.col("src").alias("menu_id"), F.col("component_id").alias("offer"))
-        nxt = labels.join(offers.groupBy("menu_id").agg(F.min("offer").alias("offer")), "menu_id", "left") \
-            .select("menu_id", F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"),
-                    (F.col("offer") < F.col("component_id")).alias("_changed"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where("_changed").count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+def item_families(edges: DataFrame) -> DataFrame:
+    """``(menu_id, component_id)`` for every item of the undirected edge list
+    ``(item_a, item_b)``: the smallest item id reachable from it."""
+    return connected_components(edges, "item_a", "item_b") \
+        .withColumnsRenamed({"node": "menu_id", "component": "component_id"})
 
 
 def co_purchase_components(order_clean: DataFrame, min_together: int = 20, min_lift: float = 1.5) -> DataFrame:
@@ -139,6 +120,6 @@ def co_purchase_components(order_clean: DataFrame, min_together: int = 20, min_l
     ``min_together`` and lift at least ``min_lift``), with their sizes."""
     pairs = item_pair_cooccurrence(order_clean)
     edges = pairs.where((F.col("together") >= min_together) & (F.col("lift") >= min_lift))
-    comps = connected_components(edges.select("item_a", "item_b"))
+    comps = item_families(edges)
     sizes = comps.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comps.join(sizes, "component_id").select("menu_id", "component_id", "component_size")
