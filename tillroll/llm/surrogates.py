@@ -59,7 +59,15 @@ PATTERNS = {
 }
 # Word boundaries and classes take in letters of every script.
 PATTERNS = {kind: f"(?U){pattern}" for kind, pattern in PATTERNS.items()}
-ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: The kinds that can begin with a character, so that only these are tried
+#: there.  Nothing begins within a word of small letters.
+BEGINNINGS = {
+    r"(?=[a-z._%-])(?<![a-z])": ("email", "secret"),
+    r"(?=\p{Lu})": ("email", "key", "account", "given", "family"),
+    r"(?=[\d(+])": ("email", "secret", "address", "card", "social", "phone"),
+}
+ENTITY = "(?U)" + "|".join(
+    f"{start}(?:{'|'.join(f'(?:{PATTERNS[kind]})' for kind in kinds)})" for start, kinds in BEGINNINGS.items())
 
 
 def _kind(mention: Column) -> Column:
