@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.cleaning import clean_menu, clean_orders, clean_promotions
 from tillroll.plans.marts import build_daily_item_aggregate
-from tillroll.operators.sizing import spread_if_underpartitioned
 from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_source
 
@@ -24,14 +23,13 @@ class CleanInputs:
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order-line export, spread over the cluster when its files
-    give fewer input splits than there are cores.
+    """The raw order-line export.
 
     Jobs start here, so this also makes sure the session has the shared
     checkpoint folder their checkpoints need.
     """
     checkpoint_root(spark)
-    return spread_if_underpartitioned(read_source(spark, data_dir, "order_lines"))
+    return read_source(spark, data_dir, "order_lines")
 
 
 def raw_menu(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.dates import week_start
 from tillroll.jobs.common import clean_inputs, materialized_aggregate, raw_orders
-from tillroll.operators.sizing import broadcast_if_small
 from tillroll.plans import cleaning, marts
 from tillroll.session import checkpoint_root, fresh_work_dir
 from tillroll.sources.tables import read_table, replace_table, table_path
@@ -58,7 +57,7 @@ def run_promoted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced lines fanned out over active promotions with capped discounts."""
     inputs = clean_inputs(spark, data_dir)
     priced = marts.priced_order_lines(inputs.order_clean, inputs.menu_clean)
-    return marts.promoted_order_lines(priced, inputs.promotion_clean).select(
+    return marts.promoted_order_lines(priced, inputs.promotion_clean, inputs.order_clean).select(
         "order_id", "menu_id", "sales_date", "quantity", "effective_date", "line_sales", "line_cogs",
         "promotion_id", "disc_value", "max_disc", "line_discount")
 
@@ -73,10 +72,8 @@ def run_weekly_promotion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest rate and cap of the promotions covering each Monday that
     starts a week with sales."""
     inputs = clean_inputs(spark, data_dir)
-    weeks = inputs.order_clean.select(week_start("sales_date").alias("week_start")).distinct()
-    terms, _ = broadcast_if_small(marts.weekly_promotion_terms(inputs.promotion_clean))
-    return weeks.join(terms, "week_start", "inner").select(
-        "week_start", "max_rate", "max_cap", "promotions")
+    weeks = inputs.order_clean.select(week_start("sales_date").alias("week_start"))
+    return marts.weekly_promotion_terms(weeks, inputs.promotion_clean)
 
 
 def run_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def run_join_active_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced lines fanned out over the promotions active on their date."""
     i = clean_inputs(spark, data_dir)
     priced = join_effective_prices(i.order_clean, i.menu_clean)
-    return join_active_promotions(priced, i.promotion_clean).select(
+    return join_active_promotions(priced, i.promotion_clean, dates=i.order_clean).select(
         "order_id", "menu_id", "sales_date", "quantity", "effective_date", "price", "cogs",
         "promotion_id", "disc_value", "max_disc")
 
@@ -59,7 +59,8 @@ def run_capped_discount_or_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promoted lines with the month-to-date form of the line discount: the
     capped amount, or the cap itself when amount or rate is missing."""
     i = clean_inputs(spark, data_dir)
-    promoted = marts.promoted_order_lines(marts.priced_order_lines(i.order_clean, i.menu_clean), i.promotion_clean)
+    priced = marts.priced_order_lines(i.order_clean, i.menu_clean)
+    promoted = marts.promoted_order_lines(priced, i.promotion_clean, i.order_clean)
     discount = capped_discount_or_cap(F.col("line_sales"), F.col("disc_value"), F.col("max_disc"))
     return promoted.select("order_id", "menu_id", "sales_date", "effective_date", "promotion_id", "line_sales",
                            F.coalesce(discount, F.lit(0)).cast(marts.DISCOUNT).alias("line_discount"))

@@ -18,8 +18,8 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _promoted(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = clean_inputs(spark, data_dir)
-    return marts.promoted_order_lines(marts.priced_order_lines(inputs.order_clean, inputs.menu_clean),
-                                      inputs.promotion_clean)
+    priced = marts.priced_order_lines(inputs.order_clean, inputs.menu_clean)
+    return marts.promoted_order_lines(priced, inputs.promotion_clean, inputs.order_clean)
 
 
 def run_margin_by_item_month(spark: SparkSession, data_dir: str) -> DataFrame:

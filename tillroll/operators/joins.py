@@ -3,8 +3,8 @@
 Prices join on the item and every version already in effect on the sales
 date: a line matches all earlier versions, not only the latest one.
 Promotions join on the date alone: a line in *n* promotions becomes *n*
-copies.  The point-in-interval join is rewritten as an equi-join on the day
-by expanding each promotion to its days, which Spark runs as a hash join.
+copies.  Promotions are first matched to the dates that occur, so that lines
+join on the day and an open-ended promotion costs no more than any other.
 """
 
 from __future__ import annotations
@@ -13,19 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
-#: Largest number of (promotion, day) rows expanded for the equi-join; wider
-#: promotion tables fall back to a plain interval join.
-PROMOTION_DAYS_MAX = 2_000_000
-
-
-def join_effective_prices(orders: DataFrame, menu: DataFrame,
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_effective_prices(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Pair each order line with every price version of its item in effect on
     its date (``effective_date <= sales_date``); lines with none vanish."""
     m = menu.select("menu_id", "price", "cogs", "effective_date")
-    m, _ = broadcast_if_small(m, max_broadcast_rows)
     # A NULL comparison fails the inner join either way; written with
     # coalesce, it does not make Catalyst infer an "is not null" filter on
     # the sales date and push it below the cleaning aggregates, where it
@@ -34,8 +26,7 @@ def join_effective_prices(orders: DataFrame, menu: DataFrame,
     return orders.join(m, (orders["menu_id"] == m["menu_id"]) & in_effect, "inner").drop(m["menu_id"])
 
 
-def join_latest_price(orders: DataFrame, menu: DataFrame,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_latest_price(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Pair each order line with the one version in force on its date: the
     greatest ``effective_date <= sales_date``; among versions of that date
     the highest price, then the highest cogs.
@@ -52,7 +43,6 @@ def join_latest_price(orders: DataFrame, menu: DataFrame,
         "menu_id", "effective_date",
         F.col("v.price").alias("price"), F.col("v.cogs").alias("cogs"),
         F.lead("effective_date").over(w).alias("valid_until"))
-    ranges, _ = broadcast_if_small(ranges, max_broadcast_rows)
     cond = ((orders["menu_id"] == ranges["menu_id"])
             & (orders["sales_date"] >= ranges["effective_date"])
             & (ranges["valid_until"].isNull() | (orders["sales_date"] < ranges["valid_until"])))
@@ -66,61 +56,33 @@ def promotion_days(promotions: DataFrame, keep: tuple[str, ...] = ("id", "disc_v
             .select(F.explode(F.sequence("start_date", "end_date")).alias("day"), *keep))
 
 
-def _promotion_day_count(promotions: DataFrame) -> int:
-    span = F.datediff("end_date", "start_date") + 1
-    row = promotions.agg(F.sum(F.when(span > 0, span).otherwise(0)).alias("n")).first()
-    return int(row["n"] or 0)
+def by_year(promotions: DataFrame) -> DataFrame:
+    """``promotions`` once per calendar year they touch, in column ``_year``:
+    a key on which ranges can be joined."""
+    return promotions.where(F.col("start_date") <= F.col("end_date")) \
+        .withColumn("_year", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))))
+
+
+def active_promotions(dates: DataFrame, promotions: DataFrame, point: str = "sales_date") -> DataFrame:
+    """``day``, ``promotion_id``, ``disc_value`` and ``max_disc`` for every
+    distinct date in column ``point`` and every promotion covering it."""
+    days = dates.select(F.col(point).alias("day")).distinct().withColumn("_year", F.year("day"))
+    terms = by_year(promotions.select(F.col("id").alias("promotion_id"), "start_date", "end_date", "disc_value", "max_disc"))
+    return days.join(terms, "_year").where(F.col("day").between(F.col("start_date"), F.col("end_date"))) \
+        .select("day", "promotion_id", "disc_value", "max_disc")
 
 
 def join_active_promotions(lines: DataFrame, promotions: DataFrame, point: str = "sales_date",
-                           max_days: int = PROMOTION_DAYS_MAX) -> DataFrame:
+                           dates: DataFrame | None = None) -> DataFrame:
     """Left join each line with every promotion whose inclusive range covers
     ``point``; adds ``promotion_id``, ``disc_value`` and ``max_disc`` (NULL
-    for a line in no promotion)."""
-    promos = promotions.select(F.col("id").alias("promotion_id"), "start_date", "end_date",
-                               "disc_value", "max_disc")
-    if _promotion_day_count(promos) <= max_days:
-        days = promotion_days(promos, ("promotion_id", "disc_value", "max_disc"))
-        days, _ = broadcast_if_small(days, max_days)
-        joined = lines.join(days, lines[point] == days["day"], "left").drop("day")
-        return joined
-    promos_b, small = broadcast_if_small(promos)
-    if small:
-        cond = lines[point].between(promos_b["start_date"], promos_b["end_date"])
-        return lines.join(promos_b, cond, "left").drop("start_date", "end_date")
-    return _join_by_month_bins(lines, promos, point)
-
-
-def _join_by_month_bins(lines: DataFrame, promos: DataFrame, point: str) -> DataFrame:
-    """The interval join for promotion tables too large to broadcast or to
-    expand to days: each promotion is copied once per calendar month it
-    covers, and lines join on their month (an equi-key Spark can shuffle)
-    plus the exact range test.  Open-ended ranges are clipped to the lines'
-    own date span first, so no promotion yields months the data never
-    reaches."""
-    span = lines.agg(F.min(point).alias("lo"), F.max(point).alias("hi")).first()
-    if span["lo"] is None:
-        return lines.join(promos.limit(0), F.lit(False), "left").drop("start_date", "end_date")
-    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
-    first = F.trunc(F.greatest("start_date", lo), "month")
-    last = F.trunc(F.least("end_date", hi), "month")
-    bins = (promos.where((F.col("start_date") <= F.col("end_date")) & (F.col("start_date") <= hi)
-                         & (F.col("end_date") >= lo))
-            .select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("_bin"), *promos.columns))
-    keyed = lines.withColumn("_line_bin", F.trunc(point, "month"))
-    cond = (keyed["_line_bin"] == bins["_bin"]) & keyed[point].between(bins["start_date"], bins["end_date"])
-    return keyed.join(bins, cond, "left").drop("_line_bin", "_bin", "start_date", "end_date")
-
-
-def daily_promotion_terms(promotions: DataFrame) -> DataFrame:
-    """One row per covered day with the array of active promotions
-    ``(promotion_id, disc_value, max_disc)``; an array holds at most the
-    promotions of one day, so its size is bounded by the promotion table."""
-    promos = promotions.select(F.col("id").alias("promotion_id"), "start_date", "end_date",
-                               "disc_value", "max_disc")
-    days = promotion_days(promos, ("promotion_id", "disc_value", "max_disc"))
-    return days.groupBy("day").agg(
-        F.collect_list(F.struct("promotion_id", "disc_value", "max_disc")).alias("promotions"))
+    for a line in no promotion).
+
+    ``dates`` may name a cheaper table than ``lines`` that holds all values
+    of ``point``.
+    """
+    active = active_promotions(lines if dates is None else dates, promotions, point)
+    return lines.join(active, lines[point] == active["day"], "left").drop("day")
 
 
 def join_best_promotion(lines: DataFrame, promotions: DataFrame, amount: str = "line_sales",
@@ -128,12 +90,13 @@ def join_best_promotion(lines: DataFrame, promotions: DataFrame, amount: str = "
     """Give each line only its single best promotion: the one with the
     largest capped discount on ``amount``, ties to the highest id.
 
-    The day's promotions arrive as one array per day (broadcast), and the
-    choice is made per line with higher-order functions, so lines are never
-    fanned out and regrouped.  Adds ``promotion_id``, ``disc_value``,
+    The day's promotions arrive as one array per day, and the choice is made
+    per line with higher-order functions, so lines are never fanned out and
+    regrouped.  Adds ``promotion_id``, ``disc_value``,
     ``max_disc`` and ``line_discount`` (NULL without a promotion).
     """
-    terms, _ = broadcast_if_small(daily_promotion_terms(promotions))
+    terms = active_promotions(lines, promotions, point).groupBy("day").agg(
+        F.collect_list(F.struct("promotion_id", "disc_value", "max_disc")).alias("promotions"))
     joined = lines.join(terms, lines[point] == terms["day"], "left").drop("day")
     scored = F.transform(
         "promotions",

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.operators.sizing import broadcast_if_small
-
 
 def add_sequential_id(df: DataFrame, name: str, period: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number rows 1..N in the order of ``period`` then ``order``.
@@ -27,10 +25,10 @@ def add_sequential_id(df: DataFrame, name: str, period: Sequence[str], order: Se
         (F.sum("_n").over(Window.orderBy(*period)
                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_n")).alias("_offset"))
-    offsets, _ = broadcast_if_small(offsets)
     w = Window.partitionBy(*period).orderBy(*order)
     ranked = df.withColumn("_rank", F.row_number().over(w))
-    out = ranked.join(offsets, on=period, how="inner")
+    # One row per period, however many rows are numbered.
+    out = ranked.join(F.broadcast(offsets), on=period, how="inner")
     return (out.withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint"))
             .drop("_offset", "_rank"))
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import promotion_days
-from tillroll.operators.sizing import broadcast_if_small
+from tillroll.operators.joins import active_promotions
 from tillroll.plans import marts
 
 
@@ -21,7 +20,7 @@ def menu_price_gaps(order_clean: DataFrame, menu_clean: DataFrame) -> DataFrame:
     price version covers, split by reason: ``unknown_item`` when the item
     has no version at all, ``before_first_price`` when it sold before its
     first effective date."""
-    first, _ = broadcast_if_small(menu_clean.groupBy("menu_id").agg(F.min("effective_date").alias("_first")))
+    first = menu_clean.groupBy("menu_id").agg(F.min("effective_date").alias("_first"))
     lines = order_clean.join(first, "menu_id", "left")
     reason = (F.when(F.col("_first").isNull(), F.lit("unknown_item"))
               .when(F.col("sales_date") < F.col("_first"), F.lit("before_first_price")))
@@ -38,9 +37,8 @@ def promotion_stacking_impact(order_clean: DataFrame, menu_clean: DataFrame,
     quantity and sales counted once per priced line against once per
     (line, covering promotion) copy as the marts count them."""
     priced = marts.priced_order_lines(order_clean, menu_clean)
-    active = promotion_days(promotion_clean, ("id",)).groupBy("day").agg(
+    active = active_promotions(order_clean, promotion_clean).groupBy("day").agg(
         F.count(F.lit(1)).alias("active_promotions"))
-    active, _ = broadcast_if_small(active)
     per_day = priced.groupBy("sales_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("priced_lines"),
         F.sum("quantity").cast("bigint").alias("quantity_once"),

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
-from tillroll.operators.sizing import broadcast_if_small
 
 PAIR_SCHEMA = "item_a bigint, item_b bigint, together bigint"
 
@@ -81,7 +80,7 @@ def item_pair_cooccurrence(order_clean: DataFrame) -> DataFrame:
     confidence (share of item_a's baskets that also hold item_b) and lift."""
     b = baskets(order_clean).checkpoint(eager=True)
     n = F.lit(basket_count(b)).cast("double")
-    items, _ = broadcast_if_small(item_basket_counts(b))
+    items = item_basket_counts(b)
     pairs = pair_counts(b)
     a_counts = items.select(F.col("menu_id").alias("item_a"), F.col("baskets").alias("_na"))
     b_counts = items.select(F.col("menu_id").alias("item_b"), F.col("baskets").alias("_nb"))

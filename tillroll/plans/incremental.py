@@ -30,7 +30,6 @@ from pyspark.sql.window import Window
 
 from tillroll.functions.dates import ORDER_DATE_FORMS, require_date
 from tillroll.operators.cleaning import drop_duplicate_rows, drop_incomplete_rows
-from tillroll.operators.sizing import broadcast_if_small
 from tillroll.plans import marts
 from tillroll.plans.cleaning import ORDER_COLUMNS, ORDER_KEY, drop_index_column, merge_order_lines, typed_order_rows
 
@@ -77,8 +76,7 @@ def with_month_offsets(rows: DataFrame, id_name: str) -> DataFrame:
     offsets = counts.select(MONTH, (F.sum("_n").over(
         Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n"))
         .alias("_offset"))
-    offsets, _ = broadcast_if_small(offsets)
-    out = rows.join(offsets, MONTH, "inner")
+    out = rows.join(F.broadcast(offsets), MONTH, "inner")  # one row per month
     return out.withColumn(id_name, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop("_offset", "_rank")
 
 

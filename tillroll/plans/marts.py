@@ -2,10 +2,11 @@
 
 Every mart starts from the same lines: clean order rows paired with every
 price version in effect on their date, then fanned out over every promotion
-active that day.  Those lines are reduced once to a per-day, per-item
-aggregate; the daily, weekly and month-to-date marts are all projections,
-roll-ups or running sums of it, so the fact table is joined and shuffled a
-single time however many marts are built.
+active that day.  Lines of one date, item and quantity fare alike, so they are
+counted first and that count is written once: prices and promotions meet a
+table bounded by calendar and menu, not by the number of orders.  The result
+is a per-day, per-item aggregate, of which the daily, weekly and month-to-date
+marts are projections, roll-ups or running sums.
 """
 
 from __future__ import annotations
@@ -15,15 +16,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sunday_week_number, week_start
 from tillroll.functions.money import capped_discount, zero_if_missing
-from tillroll.operators.joins import (join_active_promotions, join_best_promotion, join_effective_prices,
-                                      join_latest_price, promotion_days)
-from tillroll.operators.sizing import broadcast_if_small
+from tillroll.operators.joins import (active_promotions, join_active_promotions, join_best_promotion,
+                                      join_effective_prices, join_latest_price)
 from tillroll.operators.windows import add_sequential_id, running_totals
+from tillroll.session import write_through
 
 MONEY = "decimal(38,2)"
 DISCOUNT = "decimal(38,6)"
 
 
+def sold_lines(order_clean: DataFrame) -> DataFrame:
+    """Order lines counted per date, item and quantity, as a written table."""
+    counted = order_clean.groupBy("menu_id", "sales_date", "quantity").agg(F.count(F.lit(1)).alias("lines"))
+    return write_through(counted, "sold-lines")
+
+
 def line_measures(lines: DataFrame) -> DataFrame:
     """Add line sales, cost and gross profit: quantity times price and cogs."""
     q = F.col("quantity").cast("decimal(20,0)")
@@ -36,34 +43,36 @@ def line_measures(lines: DataFrame) -> DataFrame:
 
 def priced_order_lines(order_clean: DataFrame, menu_clean: DataFrame) -> DataFrame:
     """Order lines joined to every effective price version, with measures."""
-    joined = join_effective_prices(order_clean.select("order_id", "menu_id", "sales_date", "quantity"),
-                                   menu_clean)
-    return line_measures(joined).select(
-        "order_id", "menu_id", "sales_date", "quantity", "effective_date", "price", "cogs",
-        "line_sales", "line_cogs", "line_gross_profit")
+    return line_measures(join_effective_prices(order_clean, menu_clean)).select(
+        *order_clean.columns, "effective_date", "price", "cogs", "line_sales", "line_cogs", "line_gross_profit")
 
 
-def promoted_order_lines(priced: DataFrame, promotion_clean: DataFrame) -> DataFrame:
+def promoted_order_lines(priced: DataFrame, promotion_clean: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Priced lines, one copy per promotion active on the date (one copy
-    without a promotion when none is), with the capped line discount."""
-    joined = join_active_promotions(priced, promotion_clean, "sales_date")
+    without a promotion when none is), with the capped line discount.
+    ``dates`` may name a cheaper table that holds all sales dates."""
+    joined = join_active_promotions(priced, promotion_clean, "sales_date", dates)
     return joined.withColumn(
         "line_discount",
         capped_discount(F.col("line_sales"), F.col("disc_value"), F.col("max_disc")).cast(DISCOUNT))
 
 
 def daily_item_aggregate(promoted: DataFrame) -> DataFrame:
-    """One row per sales date and item with lines, the shared base of all marts.
+    """One row per sales date and item with lines, the shared base of all
+    marts, from lines that stand for ``lines`` order lines each.
 
     Sums and maxima compose, so weekly totals are roll-ups of these rows and
     month-to-date totals are running sums of them.
     """
+    def total(measure, kind: str):
+        return F.sum((measure * F.col("lines")).cast(kind)).cast(kind)
+
     agg = promoted.groupBy("sales_date", "menu_id").agg(
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("line_sales").cast(MONEY).alias("sales"),
-        F.sum("line_cogs").cast(MONEY).alias("cogs"),
-        F.sum("line_gross_profit").cast(MONEY).alias("gross_profit"),
-        F.sum(zero_if_missing(F.col("line_discount"), DISCOUNT)).cast(DISCOUNT).alias("discount"),
+        total(F.col("quantity"), "bigint").alias("quantity"),
+        total(F.col("line_sales"), MONEY).alias("sales"),
+        total(F.col("line_cogs"), MONEY).alias("cogs"),
+        total(F.col("line_gross_profit"), MONEY).alias("gross_profit"),
+        total(zero_if_missing(F.col("line_discount"), DISCOUNT), DISCOUNT).alias("discount"),
         zero_if_missing(F.max("promotion_id"), "bigint").alias("promotion_id"))
     return agg.select(
         "sales_date", "menu_id",
@@ -76,8 +85,8 @@ def daily_item_aggregate(promoted: DataFrame) -> DataFrame:
 def build_daily_item_aggregate(order_clean: DataFrame, menu_clean: DataFrame,
                                promotion_clean: DataFrame) -> DataFrame:
     """Clean tables to the per-day, per-item aggregate."""
-    return daily_item_aggregate(promoted_order_lines(priced_order_lines(order_clean, menu_clean),
-                                                     promotion_clean))
+    sold = sold_lines(order_clean)
+    return daily_item_aggregate(promoted_order_lines(priced_order_lines(sold, menu_clean), promotion_clean, sold))
 
 
 def daily_sales_rows(agg: DataFrame) -> DataFrame:
@@ -98,12 +107,12 @@ def daily_sales(agg: DataFrame) -> DataFrame:
                            "daily_cogs", "discount_value", "daily_profit")
 
 
-def weekly_promotion_terms(promotion_clean: DataFrame) -> DataFrame:
-    """Per Monday covered by a promotion: highest rate and highest cap, each
-    taken on its own, and how many promotion rows cover it."""
-    days = promotion_days(promotion_clean)
-    mondays = days.where(F.dayofweek("day") == 2)
-    return mondays.groupBy(F.col("day").alias("week_start")).agg(
+def weekly_promotion_terms(weeks: DataFrame, promotion_clean: DataFrame) -> DataFrame:
+    """Per ``week_start`` of ``weeks`` that a promotion covers: highest rate
+    and highest cap, each taken on its own, and how many promotion rows
+    cover it."""
+    active = active_promotions(weeks, promotion_clean, "week_start")
+    return active.groupBy(F.col("day").alias("week_start")).agg(
         F.max("disc_value").alias("max_rate"),
         F.max("max_disc").alias("max_cap"),
         F.count(F.lit(1)).alias("promotions"))
@@ -125,8 +134,7 @@ def weekly_sales_rows(agg: DataFrame, promotion_clean: DataFrame) -> DataFrame:
     The discount is computed once per week and item from the terms of the
     promotions covering the Monday; with none it is NULL, and so is profit.
     """
-    terms, _ = broadcast_if_small(weekly_promotion_terms(promotion_clean))
-    weeks = weekly_totals(agg).join(terms, "week_start", "left")
+    weeks = weekly_totals(agg).join(weekly_promotion_terms(agg, promotion_clean), "week_start", "left")
     discount = capped_discount(F.col("weekly_sales"), F.col("max_rate"), F.col("max_cap")).cast(DISCOUNT)
     return weeks.select(
         "week_start",
@@ -178,9 +186,9 @@ def latest_price_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
                              promotion_clean: DataFrame) -> DataFrame:
     """Daily mart where each line takes only the price version in force on
     its date; promotions still fan out and unpriced lines are dropped."""
-    priced = join_latest_price(order_clean.select("order_id", "menu_id", "sales_date", "quantity"), menu_clean)
-    lines = line_measures(priced.where(F.col("price").isNotNull()))
-    return daily_sales(daily_item_aggregate(promoted_order_lines(lines, promotion_clean)))
+    sold = sold_lines(order_clean)
+    lines = line_measures(join_latest_price(sold, menu_clean).where(F.col("price").isNotNull()))
+    return daily_sales(daily_item_aggregate(promoted_order_lines(lines, promotion_clean, sold)))
 
 
 def best_promotion_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
@@ -188,5 +196,5 @@ def best_promotion_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
     """Daily mart where each line keeps only its single best promotion (the
     largest capped discount, ties to the highest id); price versions still
     fan out."""
-    priced = priced_order_lines(order_clean, menu_clean)
+    priced = priced_order_lines(sold_lines(order_clean), menu_clean)
     return daily_sales(daily_item_aggregate(join_best_promotion(priced, promotion_clean)))

@@ -10,9 +10,9 @@ from pyspark.sql.window import Window
 from tillroll.functions.dates import (ORDER_DATE_FORMS, iso_day_of_week, monday_week_number, parse_date_forms,
                                       require_date, sunday_week_number, week_start)
 from tillroll.functions.text import is_missing_token, parse_whole_number
-from tillroll.operators.joins import join_latest_price, promotion_days
-from tillroll.operators.sizing import broadcast_if_small
+from tillroll.operators.joins import active_promotions, by_year, join_latest_price, promotion_days
 from tillroll.plans.cleaning import drop_index_column, typed_order_rows
+from tillroll.session import write_through
 
 MONEY = "decimal(38,2)"
 
@@ -26,7 +26,6 @@ def first_last_sale_per_item(order_clean: DataFrame, menu_clean: DataFrame) -> D
         F.count(F.lit(1)).cast("bigint").alias("active_days"),
         F.sum("q").cast("bigint").alias("total_quantity"))
     first_price = menu_clean.groupBy("menu_id").agg(F.min("effective_date").alias("first_price_date"))
-    first_price, _ = broadcast_if_small(first_price)
     out = items.join(first_price, "menu_id", "left")
     return out.withColumn("sold_unpriced", F.col("first_price_date").isNull()
                           | (F.col("first_sale") < F.col("first_price_date")))
@@ -184,7 +183,6 @@ def late_order_lines(raw: DataFrame, max_days: int = 7, block_size: int = 1_000_
     block_max = rows.groupBy("_block").agg(F.max("sales_date").alias("_bmax"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("_block", F.max("_bmax").over(before).alias("_prefix"))
-    prefix, _ = broadcast_if_small(prefix)
     inner = Window.partitionBy("_block").orderBy("row_index").rangeBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_inner", F.max("sales_date").over(inner))
     joined = within.join(prefix, "_block", "left")
@@ -305,14 +303,14 @@ def price_change_impact(menu_clean: DataFrame, order_clean: DataFrame, days: int
     changes = per_date.withColumn("_prev", prev).where(F.col("_prev").isNotNull()).select(
         "menu_id", "effective_date", F.col("_prev.new_price").alias("old_price"), "new_price")
     units = order_clean.groupBy("menu_id", "sales_date").agg(F.sum("quantity").alias("units"))
-    c, _ = broadcast_if_small(changes)
-    cond = ((units["menu_id"] == c["menu_id"])
-            & (units["sales_date"] >= F.date_sub(c["effective_date"], days))
-            & (units["sales_date"] <= F.date_add(c["effective_date"], days - 1)))
+    c = changes.select(F.col("menu_id").alias("_item"), F.col("effective_date").alias("_changed"))
+    cond = ((units["menu_id"] == c["_item"])
+            & (units["sales_date"] >= F.date_sub(c["_changed"], days))
+            & (units["sales_date"] <= F.date_add(c["_changed"], days - 1)))
     hits = units.join(c, cond, "inner").select(
-        c["menu_id"], c["effective_date"],
-        F.when(units["sales_date"] < c["effective_date"], units["units"]).alias("_before"),
-        F.when(units["sales_date"] >= c["effective_date"], units["units"]).alias("_after"))
+        "menu_id", F.col("_changed").alias("effective_date"),
+        F.when(units["sales_date"] < c["_changed"], units["units"]).alias("_before"),
+        F.when(units["sales_date"] >= c["_changed"], units["units"]).alias("_after"))
     sums = hits.groupBy("menu_id", "effective_date").agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"))
     out = changes.join(sums, ["menu_id", "effective_date"], "left")
     return out.select("menu_id", "effective_date", "old_price", "new_price",
@@ -334,18 +332,17 @@ def promotion_overlap_report(promotion_clean: DataFrame) -> DataFrame:
     """Every unordered pair of distinct promotion rows whose ranges share a
     day, with the shared span and the larger rate.
 
-    Pairs are found by an equi-join on covered days (both sides bounded by
-    the promotion table), then reduced to one row per pair.
+    Ranges meet in the years they touch; a pair counts in the year its shared
+    span begins.  Rows are told apart by a tag, so equal rows pair up too.
     """
-    rows = promotion_clean.where(F.col("start_date") <= F.col("end_date")) \
-        .withColumn("_row", F.struct(*promotion_clean.columns))
-    days = rows.select(F.explode(F.sequence("start_date", "end_date")).alias("day"), "_row")
-    a = days.select("day", F.col("_row").alias("a"))
-    b = days.select("day", F.col("_row").alias("b"))
-    ordered = ((F.col("a.id") < F.col("b.id"))
-               | ((F.col("a.id") == F.col("b.id")) & (F.col("a") < F.col("b"))))
-    pairs = a.join(b, "day").where(ordered)
-    out = pairs.groupBy("a", "b").agg(F.min("day").alias("overlap_start"), F.max("day").alias("overlap_end"))
+    tagged = write_through(promotion_clean.withColumn("_tag", F.monotonically_increasing_id()), "tagged-promotions")
+    rows = by_year(tagged)
+    a = rows.select("_year", F.struct(*tagged.columns).alias("a"))
+    b = rows.select("_year", F.struct(*tagged.columns).alias("b"))
+    start, end = F.greatest("a.start_date", "b.start_date"), F.least("a.end_date", "b.end_date")
+    ordered = F.struct("a.id", "a._tag") < F.struct("b.id", "b._tag")
+    out = a.join(b, "_year").where(ordered & (start <= end) & (F.col("_year") == F.year(start))) \
+        .select("a", "b", start.alias("overlap_start"), end.alias("overlap_end"))
     return out.select(
         F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), "overlap_start", "overlap_end",
         (F.datediff("overlap_end", "overlap_start") + 1).cast("int").alias("overlap_days"),
@@ -359,14 +356,13 @@ def promotion_effectiveness(order_clean: DataFrame, menu_clean: DataFrame, promo
     priced = join_latest_price(order_clean, menu_clean).where(F.col("price").isNotNull())
     day_sales = priced.groupBy("sales_date").agg(
         F.sum((F.col("quantity").cast("decimal(20,0)") * F.col("price"))).alias("day_sales"))
-    covered = promotion_days(promotion_clean, ("id",)).select("day").distinct().withColumn("_promo", F.lit(True))
-    covered, _ = broadcast_if_small(covered)
+    covered = active_promotions(order_clean, promotion_clean).select("day").distinct().withColumn("_promo", F.lit(True))
     days = day_sales.join(covered, day_sales["sales_date"] == covered["day"], "left") \
         .select("sales_date", "day_sales", F.coalesce("_promo", F.lit(False)).alias("_promo"))
     rows = promotion_clean.where(F.col("start_date") <= F.col("end_date")).select("id", "start_date", "end_date")
     keys = ["id", "start_date", "end_date"]
-    p, _ = broadcast_if_small(rows.distinct().select(
-        F.col("id").alias("_id"), F.col("start_date").alias("_start"), F.col("end_date").alias("_end")))
+    p = rows.distinct().select(
+        F.col("id").alias("_id"), F.col("start_date").alias("_start"), F.col("end_date").alias("_end"))
     pkeys = ["_id", "_start", "_end"]
     renamed = dict(zip(pkeys, keys))
     during = days.join(p, F.col("sales_date").between(F.col("_start"), F.col("_end")), "inner") \
@@ -400,12 +396,11 @@ def order_line_audit(raw: DataFrame, order_clean: DataFrame, menu_clean: DataFra
     distinct = typed.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"),
                                     F.sum(complete.cast("bigint")).alias("complete_rows"))
     groups = order_clean.groupBy("menu_id", "sales_date").agg(F.count(F.lit(1)).alias("n"))
-    versions, _ = broadcast_if_small(menu_clean.select(F.col("menu_id").alias("_m"), "effective_date"))
+    versions = menu_clean.select(F.col("menu_id").alias("_m"), "effective_date")
     matched = groups.join(versions, (groups["menu_id"] == versions["_m"])
                           & (groups["sales_date"] >= versions["effective_date"]), "left") \
         .groupBy("menu_id", "sales_date", "n").agg(F.count("effective_date").alias("v"))
-    active = promotion_days(promotion_clean, ("id",)).groupBy("day").agg(F.count(F.lit(1)).alias("p"))
-    active, _ = broadcast_if_small(active)
+    active = active_promotions(order_clean, promotion_clean).groupBy("day").agg(F.count(F.lit(1)).alias("p"))
     g = matched.join(active, matched["sales_date"] == active["day"], "left") \
         .withColumn("p", F.coalesce("p", F.lit(0)))
     n = F.col("n")

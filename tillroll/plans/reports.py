@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from tillroll.functions.dates import week_start
 from tillroll.operators.checks import sequential_id_failures
-from tillroll.operators.sizing import broadcast_if_small
 from tillroll.operators.windows import running_totals
 
 MONEY = "decimal(38,2)"

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import parse_whole_number
 from tillroll.plans.incremental import MonthlyStore, distinct_order_rows
+from tillroll.session import write_through
 
 #: Schema of a raw order-line file.
 ORDER_LINES_SCHEMA = "row_index bigint, order_id bigint, menu_id bigint, quantity string, sales_date string"
@@ -48,9 +49,9 @@ def run_order_stream(spark: SparkSession, source: str, store: MonthlyStore, chec
     rows = distinct_order_rows(order_line_stream(spark, source, max_files_per_trigger))
     # The static dimensions are cleaned once per run, not once per batch.
     if menu_clean is not None:
-        menu_clean = menu_clean.checkpoint(eager=True)
+        menu_clean = write_through(menu_clean, "menu-clean")
     if promotion_clean is not None:
-        promotion_clean = promotion_clean.checkpoint(eager=True)
+        promotion_clean = write_through(promotion_clean, "promotion-clean")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         months = store.merge_rows(batch)
