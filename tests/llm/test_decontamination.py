@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-import pytest
-
 from tillroll.llm import decontamination
 from tillroll.llm.decontamination import benchmark_hits, drop_contaminated
 
@@ -70,11 +68,25 @@ def test_contaminated_documents_go_and_clean_ones_stay(spark):
     assert sorted(r["source"] for r in kept.collect()) == ["c", "d", "f"]
 
 
-def test_empty_tables_and_size_bound(spark, monkeypatch):
+def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert benchmark_hits(docs, none).first()["n_hit"] == 0
     assert benchmark_hits(docs.limit(0), none).count() == 0
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_WORDS", 2)
-    with pytest.raises(ValueError, match="in parts"):
-        benchmark_hits(docs, spark.createDataFrame([(1, "a b c d e f")], "item_id bigint, text string"))
+    assert drop_contaminated(docs, none).count() == 1
+
+
+def test_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [(i, _random_text(rng, rng.randrange(1, 12))) for i in range(9)]
+    items += [(None, "stone stone stone stone"), (20, items[3][1])]
+    texts = [_random_text(rng, rng.randrange(0, 60)) for _ in range(40)] + [None, "", "stone " * 5]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *texts[:5]])], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    monkeypatch.setattr(decontamination, "PART_WINDOWS", 12)
+    assert len(decontamination.shared_finders(decontamination.benchmark_windows(benchmark, 4))) > 2
+    got = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in benchmark_hits(docs, benchmark, 4).collect())
+    assert got == [(i, *_expected(t, items, 4)) for i, t in enumerate([*texts, *texts[:5]])]
+    kept = drop_contaminated(docs, benchmark, 4)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, n, hit, _ in got if not hit or hit * 20 < n]

@@ -1,10 +1,13 @@
 """Benchmark passages inside documents.
 
 A benchmark item is cut into windows of ``window`` consecutive words; an item
-of fewer words is one window.  One Aho-Corasick automaton holds all windows
-as sequences of word numbers, so a single pass over a document's words finds
-every occurrence, however many items there are.  Hits are kept as word
-positions and mapped back to character offsets of the original text.
+of fewer words is one window.  Each window is known by a 64-bit code computed
+from its words, and a document's windows are looked up in the sorted codes of
+the benchmark.  Among a billion words, the chance that a single window is
+mistaken for one of ten million others is about one in two thousand.
+
+A benchmark of more than ``PART_WINDOWS`` windows is searched for in parts.
+What the parts find in a text is put together before anything is counted.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
 lower-cased.  NULL texts have no words: such a document has no hits and such
@@ -14,24 +17,30 @@ still finds passages but is not named.
 
 from __future__ import annotations
 
+import functools
 import re
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The automaton is built in every Python worker, at about a kilobyte a word.
-MAX_BENCHMARK_WORDS = 500_000
+from tillroll.session import write_through
+
+#: Windows searched for at once.  Every Python worker holds them, at twelve bytes each.
+PART_WINDOWS = 10_000_000
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = re.compile(WORD_PATTERN)
 #: Byte by byte: word characters stay, A-Z become a-z, the rest become spaces.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32
                    for b in range(256))
+#: Makes a window's code depend on the order of its words.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 HIT_SCHEMA = ("doc_id bigint, n_words bigint, n_hit bigint, items array<string>, "
               "spans array<struct<start: bigint, end: bigint>>")
@@ -42,43 +51,51 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
+def window_codes(words: list[bytes], sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of ``sizes``, the codes of all runs of so many words, in order
+    of their first word."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    codes = hashes
+    for size in range(1, min(len(words), max(sizes, default=0)) + 1):
+        if size > 1:
+            codes = codes[:-1] * FACTOR + hashes[size - 1:]
+        if size in sizes:
+            yield size, codes
+
+
+@dataclass(frozen=True)
 class PassageFinder:
-    """Finds the windows of benchmark items in texts."""
-
-    def __init__(self, items: list[tuple[object, str | None]], window: int):
-        self.numbers: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[str]] = {}
-        for item_id, text in items:
-            ids = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text))
-            for i in range(max(1, len(ids) - window + 1) if ids else 0):
-                named = windows.setdefault(ids[i:i + window], set())
-                if item_id is not None:
-                    named.add(str(item_id))
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for ids, named in windows.items():
-            self.automaton.add_word(ids, (len(ids), frozenset(named)))
-        if windows:
-            self.automaton.make_automaton()
-        self.empty = not windows
-
-    def find(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+    """Finds windows of benchmark items in texts."""
+
+    codes: np.ndarray  # sorted; a window of several items comes once for each
+    items: np.ndarray  # each code's place in names, -1 for an item without an id
+    names: list[str]
+    sizes: frozenset[int]
+
+    def find(self, text: str | None, before: dict | None = None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, the runs of hit words as ``(first, last + 1)``
-        and the ids of the items found."""
+        and the ids of the items found.  Hits found ``before`` are included."""
         words = words_of(text)
-        runs: list[list[int]] = []
-        found: set[str] = set()
-        if words and not self.empty:
-            for last, (length, named) in self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))):
-                start = last - length + 1
-                # A longer window that ends here may begin before earlier runs.
-                while runs and start <= runs[-1][0]:
-                    runs.pop()
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = last + 1
-                else:
-                    runs.append([start, last + 1])
-                found |= named
-        return len(words), [(a, b) for a, b in runs], found
+        found = set(before["items"]) if before else set()
+        steps = np.zeros(len(words) + 1, np.int64)  # by how much the number of hits over a word changes
+        if before:
+            np.add.at(steps, before["starts"], 1)
+            np.add.at(steps, before["ends"], -1)
+        any_hit = bool(before)
+        for size, codes in window_codes(words, self.sizes):
+            first = np.searchsorted(self.codes, codes)
+            hits = np.flatnonzero(self.codes[np.minimum(first, len(self.codes) - 1)] == codes)
+            if hits.size:
+                any_hit = True
+                steps[hits] += 1
+                steps[hits + size] -= 1
+                ends = np.searchsorted(self.codes, codes[hits], "right")
+                for a, b in set(zip(first[hits].tolist(), ends.tolist(), strict=True)):
+                    found.update(self.names[i] for i in self.items[a:b].tolist() if i >= 0)
+        if not any_hit:
+            return len(words), [], found
+        edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False)).tolist()
+        return len(words), list(zip(edges[::2], edges[1::2], strict=True)), found
 
 
 def character_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -87,17 +104,68 @@ def character_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, in
     return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in runs]
 
 
-def shared_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Broadcast:
-    """The benchmark's distinct items, sent to every executor.
-
-    Raises ``ValueError`` if they have over ``MAX_BENCHMARK_WORDS`` words.
-    Split such a benchmark and search for each part.
-    """
-    items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).distinct()
-    size = items.agg(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN)))).first()[0]
-    if (size or 0) > MAX_BENCHMARK_WORDS:
-        raise ValueError(f"the benchmark may have {MAX_BENCHMARK_WORDS} words at most; search for it in parts")
-    return benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
+def benchmark_windows(benchmark: DataFrame, window: int, item_id: str | None = "item_id",
+                      text: str = "text") -> DataFrame:
+    """The distinct ``(code, size, item)`` of all windows; without ``item_id``
+    the items are not named."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = words_of(value.as_py())
+                for size, codes in window_codes(words, {min(window, len(words))}):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(codes.view(np.int64)), pa.array(np.full(len(codes), size, np.int32)),
+                         pa.array([item] * len(codes), pa.string())], ["code", "size", "item"])
+
+    named = F.col(item_id) if item_id else F.lit(None)
+    return benchmark.select(named.cast("string").alias("item"), F.col(text).alias("text")) \
+        .mapInArrow(run, "code bigint, size int, item string").distinct()
+
+
+def shared_finders(windows: DataFrame) -> list[Broadcast]:
+    """Finders that have all ``windows`` between them, sent to every executor."""
+    windows = write_through(windows, "benchmark-windows")
+    parts = max(1, -(-windows.count() // PART_WINDOWS))
+    finders = []
+    for part in range(parts):
+        table = windows.where(F.pmod(F.xxhash64("code", "item"), F.lit(parts)) == part).toArrow()
+        codes = table["code"].to_numpy().view(np.uint64)
+        order = np.argsort(codes)
+        named = table["item"].combine_chunks().dictionary_encode()
+        finders.append(windows.sparkSession.sparkContext.broadcast(PassageFinder(
+            codes[order], named.indices.fill_null(-1).to_numpy()[order], named.dictionary.to_pylist(),
+            frozenset(table["size"].unique().to_pylist()))))
+    return finders
+
+
+BEFORE = "struct<starts: array<bigint>, ends: array<bigint>, items: array<string>>"
+
+
+def with_hits_before(docs: DataFrame, finders: Sequence[Broadcast], text: str) -> DataFrame:
+    """``docs`` with a last column ``_before``: what ``finders`` find in each
+    text.  Without finders it is NULL, and no row is moved."""
+    if not finders:
+        return docs.withColumn("_before", F.lit(None).cast(BEFORE))
+
+    def run(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                _, runs, found = shared.value.find(value.as_py())
+                if runs:
+                    rows.append({"key": key, "starts": [a for a, _ in runs], "ends": [b for _, b in runs],
+                                 "items": sorted(found)})
+            yield pa.RecordBatch.from_pylist(rows, schema=_PART_ARROW)
+
+    # Equal texts have equal hits, so these are kept once for each text.
+    key = F.md5(F.col(text))
+    hits = [docs.select(key.alias("key"), F.col(text)).mapInArrow(
+        functools.partial(run, shared=shared), "key string, starts array<bigint>, ends array<bigint>, items array<string>")
+        for shared in finders]
+    merged = write_through(functools.reduce(DataFrame.unionByName, hits).distinct(), "passage-hits").groupBy("key").agg(
+        F.struct(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")]).alias("_before"))
+    return docs.withColumn("_text_key", key).join(merged.withColumnRenamed("key", "_text_key"), "_text_key", "left") \
+        .select(*docs.columns, "_before")
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_id: str = "doc_id",
@@ -105,22 +173,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_
     """Per row of ``docs``: its word count, the words inside benchmark
     windows, the sorted ids of the items found and the hit passages as
     character spans of the original text."""
-    shared = shared_items(benchmark)
+    *others, shared = shared_finders(benchmark_windows(benchmark, window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(shared.value, window)
         for batch in batches:
             rows = []
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for key, value, before in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 body = value.as_py()
-                n_words, runs, found = finder.find(body)
+                n_words, runs, found = shared.value.find(body, before.as_py())
                 rows.append({"doc_id": key, "n_words": n_words, "n_hit": hit_words(runs), "items": sorted(found),
                              "spans": character_spans(body, runs) if runs else []})
             yield pa.RecordBatch.from_pylist(rows, schema=_HIT_ARROW)
 
-    return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(run, HIT_SCHEMA)
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    return with_hits_before(rows, others, "text").mapInArrow(run, HIT_SCHEMA)
 
 
+_PART_ARROW = pa.schema([("key", pa.string()), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
+                         ("items", pa.list_(pa.string()))])
 _HIT_ARROW = pa.schema([
     ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
@@ -137,17 +207,18 @@ def is_contaminated(n_hit, n_words):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, text: str = "text") -> DataFrame:
-    """``docs`` without its contaminated rows, all columns kept.  Rows are
-    filtered where they are read, without a shuffle."""
-    shared = shared_items(benchmark)
+    """``docs`` without its contaminated rows, all columns kept.  Unless the
+    benchmark has several parts, rows are filtered where they are read,
+    without a shuffle."""
+    *others, shared = shared_finders(benchmark_windows(benchmark, window, item_id=None))
+    columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(shared.value, window)
         for batch in batches:
             keep = []
-            for value in batch.column(batch.schema.get_field_index(text)):
-                n_words, runs, _ = finder.find(value.as_py())
+            for value, before in zip(batch.column(columns.index(text)), batch.column(len(columns)), strict=True):
+                n_words, runs, _ = shared.value.find(value.as_py(), before.as_py())
                 keep.append(not is_contaminated(hit_words(runs), n_words))
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return with_hits_before(docs, others, text).mapInArrow(run, docs.schema)
