@@ -24,6 +24,21 @@ PAGES = {
     "links only": ("<ul><li><a>one two three</a><li><a>four five</a><li><a>six</a></ul>", ""),
     "plain text": ("", ""),
     "null": (None, ""),
+    "head without end tag": (f"<head><meta charset=utf-8><title>T</title><body><article><p>{LONG}</article>", LONG.strip()),
+    "text ends the head": (f"<head><title>T</title>{LONG}<p>{LONG}", f"{LONG.strip()}\n{LONG.strip()}"),
+    "unclosed button": (f"<article><button>Share<p>{LONG}</p></article>", LONG.strip()),
+    "unclosed button in a block": (f"<article><div><button>Share</div>{LONG}</article>", LONG.strip()),
+    "blocks in a button": (f"<article><p>One<button><div>Share</div><p>it</p></button><p>{LONG}</article>", f"One\n{LONG.strip()}"),
+    "unclosed select": (f"<article><select><option>A<option>B<p>{LONG}</p></article>", LONG.strip()),
+    "self-closed drawing": (f"<article><svg/><p>{LONG}</p></article>", LONG.strip()),
+    "drawing": (f"<article><p>One <svg><title>t</title><g><path/><text>x</text></g></svg>two<p>{LONG}</article>",
+                f"One two\n{LONG.strip()}"),
+    "article in a form": (f"<body><form><nav>Home</nav><article><p>{LONG}</article></form>", LONG.strip()),
+    "page in a form": (f"<body><form><div><a>Home</a></div><div>{LONG}</div><div>{LONG}</div></form>",
+                       f"{LONG.strip()}\n{LONG.strip()}"),
+    "main part in furniture": (f"<div class=with-sidebar><main><p>{LONG}</main></div>", LONG.strip()),
+    "article in furniture": (f"<div class=with-sidebar><article><p>{LONG}</article></div>", LONG.strip()),
+    "article and comments": (f"<article><p>{LONG}</article><div id=comments><article><p>{LONG}</article></div>", LONG.strip()),
     "unclosed script": ("<article>Text<script>var a = '<p>b</p>'", "Text"),
 }
 

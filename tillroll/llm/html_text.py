@@ -30,6 +30,16 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without readable text.
 HIDDEN = frozenset("script style head title template noscript svg iframe object select button textarea".split())
+#: What can stand in a head; any other element ends it, with or without its end tag.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript template noframes".split())
+IN_SELECT = frozenset("option optgroup hr script template".split())
+#: HTML elements that end a drawing, as none of them is part of one.
+NOT_IN_SVG = frozenset(
+    "article aside b big blockquote body br center code dd div dl dt em embed fieldset figure footer form h1 h2 h3 h4 h5 h6 "
+    "head header hr i img li main menu meta nav ol p pre ruby s section small span strike strong sub sup table tt u ul "
+    "var".split())
+#: Hidden elements that also end where an element around them ends.
+ENDS_WITH_PARENT = frozenset("head select button svg".split())
 FURNITURE = frozenset("nav aside footer form menu dialog header".split())
 CONTENT = frozenset("article main".split())
 #: Words in class, id and role that mark an element as furniture or content.
@@ -71,24 +81,33 @@ class Block:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrapped: bool):
         super().__init__(convert_charrefs=True)
+        self.wrapped = wrapped  # the page's text is inside a form or other furniture
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []  # enclosing block elements with their marks
-        self.hidden: list[str] = []
+        self.hidden: list[tuple[str, int]] = []  # open hidden elements with the number of blocks around them
+        self.button: tuple[int, int] | None = None  # first block inside a button, and the number of blocks around it
         self.in_link = False
         self.said: list[tuple[str, bool]] = []
 
     def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         around = self.open[-1][1] if self.open else "plain"
-        if around == "furniture":
-            return around
         named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", (v or "").lower())}
+        if around in ("furniture", "boxed"):
+            # Only one element of a page is its main part, but menus and comments can hold articles.
+            if tag == "main" or tag == "article" and self.wrapped and not named & FURNITURE_WORDS:
+                return "content"
+            return "boxed" if tag == "article" and not named & FURNITURE_WORDS else around
+        if tag == "form" and not (self.wrapped and around != "content"):
+            return "form"
         # The header of an article holds its heading, that of a page does not.
-        if tag in FURNITURE and not (tag == "header" and around == "content") or tag not in CONTENT \
-                and tag not in ("body", "html") and named & FURNITURE_WORDS:
+        if tag in FURNITURE and tag != "form" and not (tag == "header" and around == "content") or tag not in CONTENT \
+                and tag not in ("body", "html", "form") and named & FURNITURE_WORDS:
             return "furniture"
-        return "content" if tag in CONTENT or named & CONTENT_WORDS and tag not in ("body", "html") else around
+        if tag in CONTENT:
+            return "content"
+        return "content" if around != "form" and named & CONTENT_WORDS and tag not in ("body", "html") else around
 
     def flush(self) -> None:
         words = "".join(t for t, _ in self.said).split()
@@ -97,55 +116,104 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(" ".join(words), len(words), linked, self.open[-1][1] if self.open else "plain"))
         self.said = []
 
+    def _end_hidden(self, tag: str) -> None:
+        """End the hidden elements that can't hold ``tag``."""
+        while self.hidden:
+            inner = self.hidden[-1][0]
+            if not (inner == "head" and tag not in IN_HEAD or inner == "svg" and tag in NOT_IN_SVG
+                    or inner == "select" and tag not in IN_SELECT and tag not in INLINE or inner == tag == "button"):
+                break
+            self.hidden.pop()
+
     def handle_starttag(self, tag, attrs):
+        self._end_hidden(tag)
+        if self.hidden and self.hidden[-1][0] in ("svg", "foreignobject"):
+            if tag in HIDDEN or tag == "foreignobject":
+                self.hidden.append((tag, len(self.open)))
+            return
         if tag == "br":
             self.said.append(("\n", False))
         if tag == "a":
             self.in_link = True
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            if tag == "button":
+                self.button = None
+            self.hidden.append((tag, len(self.open)))
         elif tag not in INLINE:
             self.flush()
+            if self.hidden and self.hidden[-1][0] == "button":
+                # These blocks go if the button's end tag comes; if it's missing, they are the page's.
+                self.button = len(self.blocks), self.hidden.pop()[1]
             if tag not in VOID and tag != "p":
                 self.open.append((tag, self._mark(tag, attrs)))
 
     def handle_startendtag(self, tag, attrs):
-        # A slash at the end of a start tag means nothing in HTML.
-        self.handle_starttag(tag, attrs)
+        self._end_hidden(tag)
+        # A slash at the end of a start tag means nothing in HTML, but ends an element of a drawing.
+        if tag != "svg" and not any(t == "svg" for t, _ in self.hidden):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = False
-        if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+        if tag in HIDDEN or tag == "foreignobject":
+            places = [i for i, (t, _) in enumerate(self.hidden) if t == tag]
+            if places:
+                del self.hidden[places[0 if tag != "svg" else -1]:]
+            elif tag == "button" and self.button:
+                self.flush()
+                del self.blocks[self.button[0]:], self.open[self.button[1]:]
+                self.button = None
         elif tag not in INLINE:
+            inner = self.hidden[-1][0] if self.hidden else None
+            if inner == "foreignobject" or inner == "svg" and all(t != tag for t, _ in self.open):
+                return
             self.flush()
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:
                     del self.open[i:]
+                    while self.hidden and self.hidden[-1][0] in ENDS_WITH_PARENT and self.hidden[-1][1] > i:
+                        self.hidden.pop()
+                    if self.button and self.button[1] > i:
+                        self.button = None
                     break
 
     def handle_data(self, data):
+        if self.hidden and self.hidden[-1][0] == "head" and data.strip():
+            self.hidden.pop()
         if not self.hidden:
             self.said.append((data, self.in_link))
 
 
-def page_blocks(html: str | None) -> list[Block]:
-    """The page's text blocks in order."""
-    reader = _BlockReader()
+def _read_blocks(html: str | None, wrapped: bool) -> list[Block]:
+    reader = _BlockReader(wrapped)
     reader.feed(html or "")
     reader.close()
     reader.flush()
     return reader.blocks
 
 
+def page_blocks(html: str | None) -> list[Block]:
+    """The page's text blocks in order.
+
+    Where nothing else is marked as content, a form with most of the page's
+    words is taken for a wrapper of the page, and so is furniture around an
+    article.
+    """
+    blocks = _read_blocks(html, wrapped=False)
+    marks = {b.mark for b in blocks}
+    if "content" not in marks and ("boxed" in marks or "form" in marks and 2 * sum(
+            b.words for b in blocks if b.mark == "form") > sum(b.words for b in blocks)):
+        blocks = _read_blocks(html, wrapped=True)
+    return blocks
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """Per block: whether it is marked as furniture and as content, then word
     count and link density of itself, the block before and the block after."""
     size = np.array([[b.words, b.linked / max(1, b.words)] for b in blocks], float).reshape(len(blocks), 2)
     edge = np.zeros((1, 2))
-    marks = np.array([[b.mark == "furniture", b.mark == "content"] for b in blocks], float).reshape(len(blocks), 2)
+    marks = np.array([[b.mark in ("furniture", "form", "boxed"), b.mark == "content"] for b in blocks], float).reshape(len(blocks), 2)
     return np.hstack([marks, size, np.vstack([edge, size[:-1]])[:len(blocks)], np.vstack([size[1:], edge])[:len(blocks)]])
 
 
