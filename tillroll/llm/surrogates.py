@@ -2,7 +2,9 @@
 
 Found are e-mail and IP addresses, phone, card, account and social security
 numbers, access keys and other long hexadecimal secrets, given names from the
-lists below, and family names that follow a given name or a form of address.
+lists below, family names that follow a given name or a form of address, and
+any name that its bearer is introduced by ("my name is ...").  Other names that
+are not in the lists are not found.
 
 A surrogate depends on a secret key and the entity, not on where it stands.
 The same person, number or address therefore gets the same surrogate in every
@@ -35,6 +37,9 @@ GIVEN_NAMES = {
 }
 #: Forms of address that a family name follows.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split()
+#: Words that introduce a person by one or two names.
+INTRODUCTIONS = ("[Mm]y name is", "[Ff]ull name:", "[Ff]irst name:", "[Ll]ast name:", "[Ss]igned by", "[Ii]ch heiße",
+                 "[Mm]ein Name ist", "[Jj]e m['’]appelle", "[Mm]e llamo", "[Mm]i nombre es", "[Мм]еня зовут")
 #: Family names are put together from these, by script.
 NAME_PARTS = {
     "latin": "bal ber cor dan del fal gar hal kel lan mar mol nor pel ros sal tor val wen wil".split(),
@@ -43,27 +48,35 @@ NAME_PARTS = {
 
 _EVERY_NAME = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_HEX = r"(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{16,}+"
+_HEX = r"(?=[0-9A-Fa-f]*[0-9])(?=[0-9A-Fa-f]*[A-Fa-f])[0-9A-Fa-f]{16,}+"
+_INTRODUCED = "|".join(INTRODUCTIONS)
+#: Phone numbers: grouped 3-3-4, with a country code, in pairs, or with an area code that begins with zero.
+_PHONES = "|".join((
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\.?\d)",
+    r"0[1-9](?:[ .-]\d\d){4}(?![.-]?\d)",
+    r"(?=(?:[ /()-]{0,2}\d){9,12}(?!\d))(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,2}(?![.-]?\d)"))
 #: What each kind of entity looks like.  Earlier kinds win.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": rf"\b{_HEX}\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "secret": rf"\b{_HEX}\b",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}([ -]?)\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?<![\w+])(?<!\d[.,-])(?:{_PHONES})",
     "given": rf"(?=\p{{Lu}})(?<![\p{{L}}\d])(?:{_EVERY_NAME})(?![\p{{L}}\d])",
-    "family": rf"(?=\p{{Lu}})(?<=\b(?:{_EVERY_NAME}|{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\d])",
+    "family": rf"(?=\p{{Lu}})(?:(?<=\b(?:{_EVERY_NAME}|{'|'.join(TITLES)})\.? )"
+              rf"|(?<=\b(?:{_INTRODUCED}) (?:\p{{Lu}}\p{{Ll}}{{1,15}} )?))\p{{Lu}}\p{{Ll}}+(?![\p{{L}}\d])",
 }
 # Word boundaries and classes take in letters of every script.
 PATTERNS = {kind: f"(?U){pattern}" for kind, pattern in PATTERNS.items()}
 #: The kinds that can begin with a character, so that only these are tried
 #: there.  Nothing begins within a word of small letters.
 BEGINNINGS = {
-    r"(?=[a-z._%-])(?<![a-z])": ("email", "secret"),
-    r"(?=\p{Lu})": ("email", "key", "account", "given", "family"),
+    r"(?=[\p{Ll}\p{Lo}._%-])(?<!\p{Ll})": ("email", "secret"),
+    r"(?=\p{Lu})": ("email", "key", "account", "secret", "given", "family"),
     r"(?=[\d(+])": ("email", "secret", "address", "card", "social", "phone"),
 }
 ENTITY = "(?U)" + "|".join(
@@ -82,7 +95,7 @@ def _kind(mention: Column) -> Column:
 def _entity(kind: Column, mention: Column) -> Column:
     """What all spellings of an entity have in common."""
     bare = F.regexp_replace(mention, "[^0-9A-Za-z]", "")
-    return F.when(kind == "phone", F.right(bare, F.lit(10))).when(kind == "email", F.lower(mention)) \
+    return F.when(kind == "phone", F.right(bare, F.lit(10))).when(kind.isin("email", "secret"), F.lower(mention)) \
         .when(kind.isin("card", "account", "social"), bare).otherwise(mention)
 
 
@@ -98,13 +111,13 @@ def _surrogate(kind: Column, mention: Column, entity: Column, attempt: Column, k
     def replaced(c: Column, i: Column) -> Column:
         # Places are counted from the end over letters and digits alone, so
         # that an entity is replaced alike in every spelling.
-        place = F.length(F.regexp_replace(F.substr(mention, i + 1), "[^0-9A-Za-z]", ""))
+        place = F.length(F.regexp_replace(F.substr(mention, i + 1), r"[^0-9\p{L}]", ""))
         kept = F.when(kind == "phone", place > 10).when(kind == "key", i < 4).when(kind == "account", i < 2) \
-            .when(kind == "email", i >= F.length(mention) - F.length(F.regexp_extract(mention, r"\.[A-Za-z]+$", 0))) \
+            .when(kind == "email", i >= F.length(mention) - F.length(F.regexp_extract(mention, r"\.\p{L}+$", 0))) \
             .otherwise(F.lit(False))
         letter = F.char(97 + F.pmod(draw(place), F.when(kind == "secret", 6).otherwise(26)))
         return F.when(kept, c).when(c.rlike("[0-9]"), F.pmod(draw(place), F.lit(10)).cast("string")) \
-            .when(c.rlike("[a-z]"), letter).when(c.rlike("[A-Z]"), F.upper(letter)).otherwise(c)
+            .when(c.rlike(r"\p{Lu}"), F.upper(letter)).when(c.rlike(r"\p{L}"), letter).otherwise(c)
 
     spelled = F.array_join(F.transform(F.split(mention, ""), replaced), "")
     octets = F.concat_ws(".", *[(1 + F.pmod(draw(F.lit(n)), F.lit(254))).cast("string") for n in range(4)])
