@@ -163,8 +163,9 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     Use one secret ``key`` for all tables whose entities should match.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))
-    # The row key only brings a row its surrogates; rows that share one share them all.
-    row_key = F.coalesce(F.xxhash64(F.col(doc_id).cast("string"), F.lit(0)), F.lit(0))
+    # The row key only brings a row its surrogates; rows that share one share them all.  With the text in it,
+    # rows without an id don't.
+    row_key = F.xxhash64(F.col(doc_id).cast("string"), F.col(text))
     # The outer form keeps Spark from searching every text again for a filter.
     mentions = docs.select(row_key.alias("row"), F.explode_outer(F.array_distinct(found)).alias("mention"))
     mentions = write_through(mentions.where("mention IS NOT NULL"), "row-mentions")
