@@ -102,3 +102,9 @@ def test_empty_and_repeated_rows(spark):
     assert simhash.near_duplicate_groups(empty).count() == 0
     twice = spark.createDataFrame([(4, "a b c d")] * 2 + [(9, "a b c d"), (None, "a b c d")], "doc_id bigint, text string")
     assert sorted(map(str, (r["doc_id"] for r in simhash.drop_near_duplicates(twice).collect()))) == ["4", "4", "None"]
+
+
+def test_each_group_keeps_a_document_if_an_id_has_several_texts(spark):
+    a, b = "one two three four five", "red green blue black white"
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b)], "doc_id bigint, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(3, a), (5, b)]

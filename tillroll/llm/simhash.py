@@ -9,8 +9,8 @@ within ``max_distance`` bits then lie within ``t_i`` bits of each other in
 some partition.  A dynamic programme picks the thresholds with the lowest
 estimated number of probes and candidates.
 
-All rows of a document id count as one document.  NULL and empty texts have
-no words and get fingerprint zero, which links like any other.
+Rows with the same document id and text count as one document.  NULL and empty
+texts have no words and get fingerprint zero, which links like any other.
 """
 
 from __future__ import annotations
@@ -59,16 +59,20 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, code)`` per row, the fingerprint as a signed 64-bit integer."""
+                 shingle_words: int = 3, text_hash: bool = False) -> DataFrame:
+    """``(doc_id, code)`` per row, the fingerprint as a signed 64-bit integer;
+    on demand with a ``text_hash`` that tells an id's texts apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "code", *hashes])
 
-    kept = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    return kept.mapInArrow(run, "doc_id bigint, code bigint")
+    hashes = ["text_hash"] if text_hash else []
+    kept = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
+                       *[F.xxhash64(text).alias(h) for h in hashes])
+    return kept.mapInArrow(run, ", ".join(f"{c} bigint" for c in ("doc_id", "code", *hashes)))
 
 
 @dataclass(frozen=True)
@@ -213,10 +217,11 @@ def linked_codes(codes: DataFrame, max_distance: int = 2) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
-                          max_distance: int = 2) -> DataFrame:
+                          max_distance: int = 2, text_hash: bool = False) -> DataFrame:
     """``(doc_id, code, component_id)`` per row of ``docs``, where
-    ``component_id`` is the smallest id of the document's group."""
-    hashed = write_through(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
+    ``component_id`` is the smallest id of the document's group; on demand
+    with the ``text_hash`` of ``fingerprints``."""
+    hashed = write_through(fingerprints(docs, doc_id, text, shingle_words, text_hash), "fingerprints")
     codes = write_through(hashed.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
     roots = connected_components(linked_codes(codes.select("code"), max_distance), "a", "b") \
         .withColumnsRenamed({"node": "code", "component": "root"})
@@ -224,13 +229,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Written out, so that the join below stands alone and can split hot codes.
     groups = write_through(rooted.join(firsts, "root").select("code", "component_id"), "groups")
-    return hashed.join(groups, "code").select("doc_id", "code", "component_id")
+    return hashed.join(groups, "code").select("doc_id", "code", "component_id", *hashed.columns[2:])
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
                          max_distance: int = 2) -> DataFrame:
     """``docs`` with only the document of smallest id of each group; all its
-    columns and rows stay.  Rows without an id are kept as they are."""
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    columns and rows stay.  Rows without an id are kept as they are.  If an id
+    has several texts, each stays or goes with its own group."""
+    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance, text_hash=True)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id), "text_hash").distinct()
+    return docs.withColumn("text_hash", F.xxhash64(text)).join(dropped, [doc_id, "text_hash"], "left_anti") \
+        .select(docs.columns)
