@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontamination, html_text, mixing, quality, simhash, surrogates, token_records, toxicity,
-                          vector_search)
+from tillroll.llm import (decontamination, html_text, mixing, packing, quality, simhash, surrogates, token_alignment,
+                          token_records, toxicity, vector_search)
 from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_source
 
@@ -33,9 +33,9 @@ def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"), "spans")
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """The byte-level vocabulary, or another file, in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def run_token_records(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -92,3 +92,23 @@ def run_personal_data_surrogates(spark: SparkSession, data_dir: str, key: str =
     gives repeatable results; pass a secret one for text that leaves the house."""
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary line up in every document, and
+    how typical its links are of all documents."""
+    files = default_tokenizer_file(), default_tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(read_source(spark, data_dir, "documents"), *files)
+    return token_alignment.score_alignment(aligned, token_alignment.pair_counts(aligned, *files), *files)
+
+
+#: Ends every document in packed sequences.
+PACKED_END_ID = 1
+
+
+def run_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the packed sequences,
+    with a checksum of its ids."""
+    pieces = packing.pack_documents(read_source(spark, data_dir, "documents"), default_tokenizer_file("word_bpe_49k.json"),
+                                    end_id=PACKED_END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
