@@ -3,6 +3,7 @@ The texts are made up for the tests."""
 
 from __future__ import annotations
 
+import functools
 import os
 import random
 
@@ -20,8 +21,13 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@functools.cache
+def load(tokenizer_file):
+    return Tokenizer.from_file(tokenizer_file)
+
+
 def encode(tokenizer_file, text):
-    return Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    return load(tokenizer_file).encode(text, add_special_tokens=False).ids
 
 
 def test_words_encode_like_whole_texts(tokenizer_file):
