@@ -9,7 +9,7 @@ import zipfile
 import pytest
 from pyspark.errors import PySparkException
 
-from tillroll.sources.exports import header_drift_report, parse_order_exports, read_order_csv
+from tillroll.sources.exports import header_drift_report, load_order_file, read_order_csv, relative_file_names
 from tillroll.sources.workbooks import read_promotion_workbooks
 
 # Made-up export files: a byte-order mark with CRLF line ends, a file with
@@ -20,17 +20,41 @@ FILES = [
 ]
 
 
-def test_parse_order_exports(spark):
-    files = spark.createDataFrame(FILES, "file_name string, body string")
-    rows = sorted(tuple(r) for r in parse_order_exports(files).collect())
+def _land(folder, files):
+    for name, body in files:
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(body)
+
+
+def test_read_order_csv(spark, scratch):
+    _land(scratch, FILES + [("c d/100%+x.csv", ',"Order ID",Quantity,"Menu ID",Sales Date\n0,"7","1,5"," 3 ","2024-01-02"\n')])
+    rows = sorted(tuple(r) for r in relative_file_names(read_order_csv(spark, scratch), scratch).collect())
     assert rows == [
         ("a/first.csv", 1, 1, 10, 2, "2024-01-02"),
         ("a/first.csv", 2, 1, 11, None, "01/03/2024"),
         ("b/second.csv", 1, 5, 20, 2, "2024-02-01 10:00:00"),
         ("b/second.csv", 2, None, 21, 1, "2024/02/02"),
+        ("c d/100%+x.csv", 1, 7, 3, None, "2024-01-02"),
     ]
 
 
+def test_large_file_is_read_in_splits(spark, scratch):
+    lines = [f'{i},{i},"{i % 9}",1,2024-01-01' if i % 5 else f"\n{i},{i},{i % 9},1,2024-01-01"
+             for i in range(20_000)]
+    _land(scratch, [("big/order.csv", ",Order ID,Menu ID,Quantity,Sales Date\n" + "\n".join(lines))])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = load_order_file(spark, f"{scratch}/big/order.csv")
+        assert spark.read.text(f"{scratch}/big/order.csv").rdd.getNumPartitions() > 10
+        got = sorted((r.line_no, r.order_id, r.menu_id) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, i, i % 9) for i in range(20_000)]
+
+
 def test_header_drift_report(spark):
     files = spark.createDataFrame(FILES, "file_name string, body string")
     got = {r["file_name"]: r for r in header_drift_report(files).collect()}
@@ -41,22 +65,10 @@ def test_header_drift_report(spark):
     assert (second["has_bom"], second["line_end"], second["expected_layout"], second["data_lines"]) == (False, "LF", False, 2)
 
 
-def test_missing_column_fails(spark):
-    files = spark.createDataFrame([("c.csv", ",Order ID,Menu ID,Sales Date\n0,1,2,2024-01-01\n")],
-                                  "file_name string, body string")
+def test_missing_column_fails(spark, scratch):
+    _land(scratch, [("x/c.csv", ",Order ID,Menu ID,Sales Date\n0,1,2,2024-01-01\n")])
     with pytest.raises(PySparkException, match="lacks columns quantity"):
-        parse_order_exports(files).collect()
-
-
-def test_read_order_csv_from_folder(spark, scratch):
-    for name, body in FILES:
-        path = os.path.join(scratch, name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w", encoding="utf-8", newline="") as out:
-            out.write(body)
-    rows = read_order_csv(spark, scratch).collect()
-    assert sorted({r["file_name"] for r in rows}) == ["a/first.csv", "b/second.csv"]
-    assert len(rows) == 4
+        read_order_csv(spark, scratch).collect()
 
 
 def _workbook(rows_xml: str, shared: list[str]) -> bytes:

@@ -5,21 +5,22 @@ index column, then order id, menu id, quantity and sales date in any order
 and spelling, then one line per order line.  Files may start with a
 byte-order mark, use CRLF line ends and carry empty lines.
 
-A file is read whole as one row (``binaryFile``), split into lines with
-array functions and matched to the expected columns by its own normalised
-header, so files with different column orders are read in one job without
-any per-file driver work.  Exports are many modest files; each is decoded
-inside one task.
+Files may be of any size: Spark reads them in splits, so a large one is parsed
+by many tasks.  Lines are counted for each split first, and a line's number is
+its place in the split plus the lines of the splits before it.  Each file's
+own header says which column is which, so files with different column orders
+are read in one job.  Cells may be quoted; a line end always ends the row.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import null_if_missing_token, parse_whole_number
+from tillroll.session import write_through
 
 #: Column names an order export must provide, after header normalisation.
 EXPECTED_ORDER_COLUMNS = ("order_id", "menu_id", "quantity", "sales_date")
@@ -27,23 +28,6 @@ EXPECTED_ORDER_COLUMNS = ("order_id", "menu_id", "quantity", "sales_date")
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def export_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, body)`` for every file under the folder ``path`` (or a
-    glob), ``file_name`` being the path relative to ``path``."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .select("path", "content"))
-    return decode_files(files, path)
-
-
-def decode_files(files: DataFrame, root: str) -> DataFrame:
-    """``binaryFile`` rows (``path``, ``content``) as ``(file_name, body)``,
-    with names relative to ``root`` and bodies decoded as UTF-8."""
-    base = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    relative = F.regexp_extract("path", f"{base}/(.*)$", 1)
-    return files.select(F.when(relative != "", relative).otherwise(F.col("path")).alias("file_name"),
-                        F.decode("content", "UTF-8").alias("body"))
-
-
 def _without_mark(body: Column) -> Column:
     return F.regexp_replace(body, "^" + BYTE_ORDER_MARK, "")
 
@@ -53,10 +37,19 @@ def _lines(body: Column) -> Column:
     return F.transform(F.split(_without_mark(body), "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
+def csv_cells(line: Column) -> Column:
+    """The cells of a CSV line, without the quotes around them."""
+    cells = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')  # commas before an even number of quotes
+    quoted = r'^\s*"(.*)"\s*$'
+    bare = F.transform(cells, lambda c: F.when(c.rlike(quoted), F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"')))
+                       .otherwise(c))
+    return F.when(F.contains(line, F.lit('"')), bare).otherwise(F.split(line, ","))
+
+
 def normalized_header_names(header: Column) -> Column:
     """Header fields after the first (index) field: trimmed, inner spaces to
     underscores, lower case, in file order."""
-    fields = F.split(header, ",")
+    fields = csv_cells(header)
     rest = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
     return F.transform(rest, lambda f: F.lower(F.regexp_replace(F.trim(f), " ", "_")))
 
@@ -80,44 +73,66 @@ def header_drift_report(files: DataFrame) -> DataFrame:
         F.size(F.filter(after, lambda line: F.trim(line) != "")).cast("bigint").alias("data_lines"))
 
 
-def parse_order_exports(files: DataFrame) -> DataFrame:
-    """Typed raw order rows of every file: ``file_name``, ``line_no`` (1 for
-    the first data line), ``order_id``, ``menu_id``, ``quantity`` and
-    ``sales_date`` (trimmed text).
+def file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``(file, split, at, line)`` for every line that isn't empty, in files
+    under ``path`` (folder, file, glob or a list of them).  Within a split,
+    ``at`` goes up by one from line to line."""
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                        _without_mark(F.col("value")).alias("line"))
+    return lines.where(F.trim("line") != "").withColumn("at", F.monotonically_increasing_id())
+
+
+def _layouts(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """For each file, the cell that holds each expected column."""
+    first = splits.groupBy("file").agg(F.min_by("first", "split").alias("at"))
+    names = normalized_header_names(F.col("line"))
+    # Cell 1 is the index column, so the name at place p heads cell p + 1.
+    cells = {c: F.array_position(names, c).cast("int") + 1 for c in EXPECTED_ORDER_COLUMNS}
+    missing = F.array_compact(F.array(*[F.when(cell == 1, F.lit(c)) for c, cell in cells.items()]))
+    failure = F.raise_error(F.concat(F.lit("order export "), F.col("file"), F.lit(" lacks columns "),
+                                     F.array_join(missing, ", "), F.lit(" in header '"), F.col("line"), F.lit("'")))
+    checked = F.when(F.size(missing) == 0, F.struct(*[cell.alias(c) for c, cell in cells.items()])).otherwise(failure)
+    return lines.join(first, ["file", "at"]).select("file", checked.alias("cells"))
+
+
+def read_order_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Typed raw order rows of every export file under ``path``: ``file``,
+    ``line_no`` (1 for the first data line), ``order_id``, ``menu_id``,
+    ``quantity`` and ``sales_date`` (trimmed text).
 
     Empty lines are skipped; missing-value tokens become NULL.  A file whose
     header lacks one of the expected columns fails the job with its name.
     """
-    lines = F.filter(_lines(F.col("body")), lambda line: F.trim(line) != "")
-    names = normalized_header_names(F.element_at(lines, 1))
-    positions = {c: F.array_position(names, c) for c in EXPECTED_ORDER_COLUMNS}
-    missing = F.array_compact(F.array(*[F.when(p == 0, F.lit(c)) for c, p in positions.items()]))
-    checked = F.when(F.size(missing) == 0, F.lit(True)).otherwise(F.raise_error(F.concat(
-        F.lit("order export "), F.col("file_name"), F.lit(" lacks columns "), F.array_join(missing, ", "),
-        F.lit(" in header '"), F.element_at(lines, 1), F.lit("'"))).cast("boolean"))
-    per_file = files.select(
-        "file_name",
-        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("_data"),
-        *[p.cast("int").alias(f"_pos_{c}") for c, p in positions.items()],
-        checked.alias("_ok"))
-    rows = per_file.where("_ok").select(
-        "file_name", *[f"_pos_{c}" for c in EXPECTED_ORDER_COLUMNS],
-        F.posexplode("_data").alias("_i", "_line"))
-    fields = F.split("_line", ",")
+    lines = file_lines(spark, path)
+    counts = lines.groupBy("file", "split").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each split, used twice below.
+    splits = write_through(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "export-splits")
+    known = splits.join(_layouts(lines, splits), "file").select("file", "split", "first", "before", "cells")
+    rows = lines.join(known, ["file", "split"]) \
+        .withColumns({"line_no": F.col("before") + F.col("at") - F.col("first"), "found": csv_cells(F.col("line"))}) \
+        .where("line_no > 0")
 
     def cell(name: str) -> Column:
-        # Field 1 is the index column, so a name at header position p sits in field p + 1.
-        return F.trim(null_if_missing_token(F.try_element_at(fields, F.col(f"_pos_{name}") + 1)))
+        return F.trim(null_if_missing_token(F.try_element_at("found", F.col(f"cells.{name}"))))
 
     return rows.select(
-        "file_name",
-        (F.col("_i") + 1).cast("bigint").alias("line_no"),
-        parse_whole_number(cell("order_id")).alias("order_id"),
-        parse_whole_number(cell("menu_id")).alias("menu_id"),
-        parse_whole_number(cell("quantity")).alias("quantity"),
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"), "line_no",
+        *[parse_whole_number(cell(c)).alias(c) for c in ("order_id", "menu_id", "quantity")],
         cell("sales_date").alias("sales_date"))
 
 
-def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every export file under ``path`` as typed raw order rows."""
-    return parse_order_exports(export_files(spark, path))
+def relative_file_names(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` with column ``file`` replaced by ``file_name``, its path below
+    ``folder``."""
+    base = re.escape(folder.rstrip("/").split(":", 1)[-1].lstrip("/"))
+    relative = F.regexp_extract("file", f"{base}/(.*)$", 1)
+    return rows.select(F.when(relative != "", relative).otherwise(F.col("file")).alias("file_name"),
+                       *[c for c in rows.columns if c != "file"])
+
+
+def load_order_file(spark: SparkSession, path: str) -> DataFrame:
+    """One export file of any size as typed raw order rows, numbered by their
+    place in the file."""
+    return read_order_csv(spark, path).drop("file")
