@@ -21,6 +21,16 @@ def null_if_missing_token(col: Column | str) -> Column:
     return F.when(is_missing_token(c), F.lit(None).cast("string")).otherwise(c)
 
 
+# The characters with Unicode's White_Space property, as a character class.
+WHITE_SPACE = "[\\u0009-\\u000D\\u0020\\u0085\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+
+
+def trim_white_space(col: Column | str) -> Column:
+    """The text without Unicode white space at its ends (Spark's ``trim``
+    only removes spaces)."""
+    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+
+
 # A whole number as text: optional sign, digits, optionally a decimal point
 # followed only by zeros (``2.0``).
 WHOLE_NUMBER = r"^([+-]?\d+)(?:\.0*)?$"

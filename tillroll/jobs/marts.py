@@ -2,8 +2,8 @@
 
 Each ``run_*`` function takes a session and the folder holding the raw
 tables (``order_lines``, ``menu_prices``, ``promotion_sheet`` as Parquet),
-writes the table it is responsible for under a fresh folder of the shared
-checkpoint root, and returns that table read back.
+replaces the warehouse table it is responsible for, and returns that table
+read back.
 """
 
 from __future__ import annotations
@@ -13,38 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.dates import week_start
 from tillroll.jobs.common import clean_inputs, materialized_aggregate, raw_orders
 from tillroll.plans import cleaning, marts
-from tillroll.session import checkpoint_root, fresh_work_dir
-from tillroll.sources.tables import read_table, replace_table, table_path
+from tillroll.session import checkpoint_root
+from tillroll.sources.warehouse import Warehouse
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str, layer: str, name: str) -> DataFrame:
-    path = replace_table(df, table_path(fresh_work_dir(spark, purpose), layer, name))
-    return read_table(spark, path)
+def _replace(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    return Warehouse(spark).replace(layer, {name: df})[name]
 
 
 def run_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order_lines into the staged order_clean table, sorted by key."""
     out = cleaning.clean_orders(raw_orders(spark, data_dir), sort=False)
-    staged = _write_and_read(spark, out, "clean-orders", "staging", "order_clean")
+    staged = _replace(spark, out, "staging", "order_clean")
     return staged.orderBy(*cleaning.ORDER_KEY)
 
 
 def run_clean_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean menu_prices into the staged menu_clean table."""
     out = clean_inputs(spark, data_dir).menu_clean
-    return _write_and_read(spark, out, "clean-menu", "staging", "menu_clean")
+    return _replace(spark, out, "staging", "menu_clean")
 
 
 def run_clean_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean promotion_sheet into the staged promotion_clean table."""
     out = clean_inputs(spark, data_dir).promotion_clean
-    return _write_and_read(spark, out, "clean-promotions", "staging", "promotion_clean")
+    return _replace(spark, out, "staging", "promotion_clean")
 
 
 def run_period_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage period_clean: every observed sales date with week and month."""
     out = cleaning.period_dimension(clean_inputs(spark, data_dir).order_clean)
-    return _write_and_read(spark, out, "period-dimension", "staging", "period_clean")
+    return _replace(spark, out, "staging", "period_clean")
 
 
 def run_priced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def run_weekly_promotion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart and replace mart table daily_sales."""
     agg = materialized_aggregate(clean_inputs(spark, data_dir))
-    return _write_and_read(spark, marts.daily_sales(agg), "daily-sales", "marts", "daily_sales")
+    return _replace(spark, marts.daily_sales(agg), "marts", "daily_sales")
 
 
 def run_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +86,13 @@ def run_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = clean_inputs(spark, data_dir)
     agg = materialized_aggregate(inputs)
     out = marts.weekly_sales(agg, inputs.promotion_clean)
-    return _write_and_read(spark, out, "weekly-sales", "marts", "weekly_sales")
+    return _replace(spark, out, "marts", "weekly_sales")
 
 
 def run_mtd_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the month-to-date mart and replace mart table mtd_sales."""
     agg = materialized_aggregate(clean_inputs(spark, data_dir))
-    return _write_and_read(spark, marts.mtd_sales(agg), "mtd-sales", "marts", "mtd_sales")
+    return _replace(spark, marts.mtd_sales(agg), "marts", "mtd_sales")
 
 
 __all__ = [name for name in dir() if name.startswith("run_")] + ["checkpoint_root"]

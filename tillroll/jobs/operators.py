@@ -14,7 +14,8 @@ from tillroll.operators.cleaning import drop_duplicate_rows, drop_incomplete_row
 from tillroll.operators.joins import join_active_promotions, join_effective_prices
 from tillroll.plans import cleaning, marts
 from tillroll.session import fresh_work_dir
-from tillroll.sources.tables import read_table, replace_table, stage_tables
+from tillroll.sources.tables import read_table, replace_table
+from tillroll.sources.warehouse import Warehouse
 
 
 def run_drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +130,9 @@ def run_sunday_week_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage order_clean, then read it back from the staging layer."""
-    paths = stage_tables({"order_clean": clean_inputs(spark, data_dir).order_clean},
-                         fresh_work_dir(spark, "read-table"))
-    return read_table(spark, paths["order_clean"])
+    warehouse = Warehouse(spark)
+    warehouse.replace("staging", {"order_clean": clean_inputs(spark, data_dir).order_clean})
+    return warehouse.table("staging", "order_clean")
 
 
 def run_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:

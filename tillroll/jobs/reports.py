@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.common import (clean_inputs, materialized_aggregate, raw_menu, raw_orders,
                                   raw_promotions)
-from tillroll.plans import audits, baskets, cleaning, marts, models, orders, reports
-from tillroll.session import fresh_work_dir
-from tillroll.sources.tables import read_table, replace_table, table_path
+from tillroll.plans import audits, baskets, budgets, cleaning, gaps, marts, models, names, orders, reports
+from tillroll.sources.tables import read_source
+from tillroll.sources.warehouse import Warehouse
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def run_mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = marts.daily_sales(agg).checkpoint(eager=True)
     weekly = marts.weekly_sales(agg, inputs.promotion_clean).checkpoint(eager=True)
     mtd = marts.mtd_sales(agg).checkpoint(eager=True)
-    return reports.mart_consistency_check(daily, weekly, mtd, None)
+    return reports.mart_consistency_check(daily, weekly, mtd)
 
 
 def run_latest_price_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,13 +186,11 @@ def run_data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quarantine_bad_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows cleaning discards, with reasons, to a quarantine table,
     clean the kept rows into order_clean, and return the quarantine."""
-    root = fresh_work_dir(spark, "quarantine")
     flagged = orders.flag_bad_order_rows(raw_orders(spark, data_dir)).checkpoint(eager=True)
     bad = flagged.where(flagged["reason"].isNotNull())
-    quarantine = replace_table(bad, table_path(root, "staging", "order_quarantine"))
     kept = flagged.where(flagged["reason"].isNull()).drop("reason")
-    replace_table(cleaning.clean_orders(kept, sort=False), table_path(root, "staging", "order_clean"))
-    return read_table(spark, quarantine)
+    tables = {"order_quarantine": bad, "order_clean": cleaning.clean_orders(kept, sort=False)}
+    return Warehouse(spark).replace("staging", tables)["order_quarantine"]
 
 
 def run_order_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +274,19 @@ def run_promotion_stacking_impact(spark: SparkSession, data_dir: str) -> DataFra
     """Per day, how far overlapping promotions inflate counted quantity and sales."""
     i = clean_inputs(spark, data_dir)
     return audits.promotion_stacking_impact(i.order_clean, i.menu_clean, i.promotion_clean)
+
+
+def run_promotion_budget_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each promotion would have cost a year earlier, and what it cost."""
+    i = clean_inputs(spark, data_dir)
+    return budgets.promotion_budget_replay(i.order_clean, i.menu_clean, i.promotion_clean)
+
+
+def run_sales_gap_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of days on which an item didn't sell."""
+    return gaps.sales_gap_periods(clean_inputs(spark, data_dir).order_clean)
+
+
+def run_menu_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each item's name in the price list and its edits."""
+    return names.menu_name_drift(raw_menu(spark, data_dir), read_source(spark, data_dir, "menu_edits"))

@@ -1,79 +1,67 @@
 """Runnable jobs for staging, publishing and the full refresh.
 
-Each job writes under a fresh folder of the shared checkpoint root, so runs
-never collide, and returns what it wrote as rows.
+Each job replaces the warehouse tables it names and returns what it wrote as
+rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.common import clean_inputs, materialized_aggregate, raw_menu, raw_orders, raw_promotions
+from tillroll.jobs.common import clean_inputs, raw_menu, raw_orders, raw_promotions
 from tillroll.operators.checks import check_outputs
-from tillroll.plans import marts, refresh
+from tillroll.plans import corrections, refresh
 from tillroll.session import fresh_work_dir
-from tillroll.sources.tables import (preview_table, publish_marts, read_table, replace_named_table, replace_table,
-                                     row_counts, table_path)
+from tillroll.sources.tables import preview_table, read_source, replace_named_table, row_counts
+from tillroll.sources.warehouse import Warehouse
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return raw_orders(spark, data_dir), raw_menu(spark, data_dir), raw_promotions(spark, data_dir)
+
+
+def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    i = clean_inputs(spark, data_dir)
+    return refresh.mart_tables(i.order_clean, i.menu_clean, i.promotion_clean)
 
 
 def run_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the four cleaned tables and count each one read back."""
-    root = fresh_work_dir(spark, "stage-tables")
-    paths = refresh.stage_clean_tables(raw_orders(spark, data_dir), raw_menu(spark, data_dir),
-                                       raw_promotions(spark, data_dir), root)
-    return row_counts(spark, paths)
+    return row_counts(refresh.stage_tables(*_raw_tables(spark, data_dir), Warehouse(spark)))
 
 
 def run_publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three marts and publish whole copies, keyed by name."""
-    root = fresh_work_dir(spark, "publish-marts")
-    inputs = clean_inputs(spark, data_dir)
-    agg = materialized_aggregate(inputs)
-    paths = publish_marts({
-        "daily_sales": marts.daily_sales(agg),
-        "weekly_sales": marts.weekly_sales(agg, inputs.promotion_clean),
-        "mtd_sales": marts.mtd_sales(agg),
-    }, root)
-    return row_counts(spark, paths)
+    return row_counts(refresh.publish_marts(_marts(spark, data_dir), Warehouse(spark)))
 
 
 def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh; one row per written table (layer.name, row_count)."""
-    root = fresh_work_dir(spark, "warehouse")
-    result = refresh.refresh_warehouse(raw_orders(spark, data_dir), raw_menu(spark, data_dir),
-                                       raw_promotions(spark, data_dir), root)
-    return result.summary(spark)
+    return row_counts(refresh.refresh_warehouse(*_raw_tables(spark, data_dir), Warehouse(spark)))
 
 
 def run_refresh_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh twice on the same input and compare every table."""
-    root = fresh_work_dir(spark, "warehouse")
-    snapshot = fresh_work_dir(spark, "warehouse-first-run")
-    return refresh.refresh_idempotence(raw_orders(spark, data_dir), raw_menu(spark, data_dir),
-                                       raw_promotions(spark, data_dir), root, snapshot)
+    return refresh.refresh_idempotence(*_raw_tables(spark, data_dir), Warehouse(spark))
 
 
 def run_check_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, then check the staged order and period tables and the marts."""
-    root = fresh_work_dir(spark, "warehouse")
-    result = refresh.refresh_warehouse(raw_orders(spark, data_dir), raw_menu(spark, data_dir),
-                                       raw_promotions(spark, data_dir), root)
-    p = result.paths
+    tables = refresh.refresh_warehouse(*_raw_tables(spark, data_dir), Warehouse(spark))
     return check_outputs({
-        "order_clean": (read_table(spark, p["staging.order_clean"]), ["order_id", "menu_id", "sales_date"]),
-        "period_clean": (read_table(spark, p["staging.period_clean"]), ["sales_date"]),
-        "daily_sales": (read_table(spark, p["marts.daily_sales"]), ["sales_date", "menu_id"]),
-        "weekly_sales": (read_table(spark, p["marts.weekly_sales"]), ["weekly_sales_id"]),
-        "mtd_sales": (read_table(spark, p["marts.mtd_sales"]), ["sales_date", "menu_id"]),
+        "order_clean": (tables["staging.order_clean"], ["order_id", "menu_id", "sales_date"]),
+        "period_clean": (tables["staging.period_clean"], ["sales_date"]),
+        "daily_sales": (tables["marts.daily_sales"], ["sales_date", "menu_id"]),
+        "weekly_sales": (tables["marts.weekly_sales"], ["weekly_sales_id"]),
+        "mtd_sales": (tables["marts.mtd_sales"], ["sales_date", "menu_id"]),
     })
 
 
 def run_preview_table(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Write the daily mart, then read back its first ``n`` rows by id."""
-    agg = materialized_aggregate(clean_inputs(spark, data_dir))
-    path = replace_table(marts.daily_sales(agg), table_path(fresh_work_dir(spark, "preview"), "marts",
-                                                            "daily_sales"))
-    return preview_table(spark, path, n, "sales_id")
+    warehouse = Warehouse(spark)
+    warehouse.replace("marts", {"daily_sales": _marts(spark, data_dir)["daily_sales"]})
+    return preview_table(warehouse.table("marts", "daily_sales"), n, "sales_id")
 
 
 def run_replace_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +76,12 @@ def run_replace_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     source = raw_orders(spark, data_dir)
     replace_named_table(spark, source, name)
     return replace_named_table(spark, source, name)
+
+
+def run_apply_menu_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the tables and build the marts, then apply the menu edits: the
+    months that they restate."""
+    warehouse = Warehouse(spark)
+    refresh.stage_tables(*_raw_tables(spark, data_dir), warehouse)
+    corrections.build_marts(warehouse)
+    return corrections.apply_menu_corrections(warehouse, read_source(spark, data_dir, "menu_edits"))

@@ -3,104 +3,100 @@
 One Spark application runs the whole chain of steps: the three
 sources are cleaned and staged with the calendar, the marts are built from
 the staged tables (never from in-memory leftovers), and whole copies of the
-marts are published under their own names.  Every write replaces its table,
-so a rerun, including one after a failed or stopped run, leaves the same
-tables behind.
+marts are published under their own names.  Tables are replaced layer by
+layer, so a rerun, including one after a failed or stopped run, leaves the
+same tables behind.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.checks import same_rows
 from tillroll.plans import cleaning, marts
-from tillroll.sources.tables import publish_marts, read_table, replace_table, row_counts, stage_tables, table_path
+from tillroll.plans.reports import mart_consistency_check
+from tillroll.session import write_through
+from tillroll.sources.tables import row_counts
+from tillroll.sources.warehouse import Warehouse
 
-STAGED = ("order_clean", "menu_clean", "promotion_clean", "period_clean")
-MARTS = ("daily_sales", "weekly_sales", "mtd_sales")
 
-
-@dataclass(frozen=True)
-class RefreshResult:
-    """Where a refresh wrote each table, as ``{"layer.name": path}``."""
-
-    root: str
-    paths: dict[str, str]
-
-    def summary(self, spark: SparkSession) -> DataFrame:
-        """``table_name`` (layer.name) and ``row_count`` read back from disk."""
-        return row_counts(spark, self.paths)
-
-
-def stage_clean_tables(raw_orders: DataFrame, raw_menu: DataFrame, raw_promotions: DataFrame,
-                       root: str) -> dict[str, str]:
+def stage_tables(raw_orders: DataFrame, raw_menu: DataFrame, raw_promotions: DataFrame,
+                 warehouse: Warehouse) -> dict[str, DataFrame]:
     """Clean the sources and stage the four tables; the calendar is derived
     from the staged order table so cleaning runs once."""
-    spark = raw_orders.sparkSession
-    paths = stage_tables({
+    staged = warehouse.stage("staging", {
         "order_clean": cleaning.clean_orders(raw_orders, sort=False),
         "menu_clean": cleaning.clean_menu(raw_menu),
         "promotion_clean": cleaning.clean_promotions(raw_promotions),
-    }, root)
-    order_clean = read_table(spark, paths["order_clean"])
-    paths.update(stage_tables({"period_clean": cleaning.period_dimension(order_clean)}, root))
-    return paths
+    })
+    staged |= warehouse.stage("staging", {"period_clean": cleaning.period_dimension(staged["order_clean"])})
+    warehouse.switch("staging", staged)
+    return staged
+
 
+def mart_tables(order_clean: DataFrame, menu_clean: DataFrame, promotion_clean: DataFrame) -> dict[str, DataFrame]:
+    """The three marts by name, not written yet.  The per-day aggregate that
+    feeds them all is written once."""
+    agg = write_through(marts.build_daily_item_aggregate(order_clean, menu_clean, promotion_clean), "daily-aggregate")
+    return {"daily_sales": marts.daily_sales(agg), "weekly_sales": marts.weekly_sales(agg, promotion_clean),
+            "mtd_sales": marts.mtd_sales(agg)}
 
-def build_marts(spark: SparkSession, staged: dict[str, str], root: str) -> dict[str, str]:
-    """Build the three marts from the staged tables and write them.
 
-    The per-day aggregate is checkpointed once and feeds all three marts.
-    """
-    order_clean = read_table(spark, staged["order_clean"])
-    menu_clean = read_table(spark, staged["menu_clean"])
-    promotion_clean = read_table(spark, staged["promotion_clean"])
-    agg = marts.build_daily_item_aggregate(order_clean, menu_clean, promotion_clean).checkpoint(eager=True)
-    built = {
-        "daily_sales": marts.daily_sales(agg),
-        "weekly_sales": marts.weekly_sales(agg, promotion_clean),
-        "mtd_sales": marts.mtd_sales(agg),
-    }
-    return {name: replace_table(df, table_path(root, "marts", name)) for name, df in built.items()}
+def publish_marts(built: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish whole copies of the marts, each under its own name (inputs are
+    matched by name, never by position)."""
+    return warehouse.replace("published", built)
 
 
 def refresh_warehouse(raw_orders: DataFrame, raw_menu: DataFrame, raw_promotions: DataFrame,
-                      root: str) -> RefreshResult:
-    """Run the whole refresh into the warehouse folder ``root``."""
-    spark = raw_orders.sparkSession
-    staged = stage_clean_tables(raw_orders, raw_menu, raw_promotions, root)
-    built = build_marts(spark, staged, root)
-    published = publish_marts({name: read_table(spark, path) for name, path in built.items()}, root)
-    paths = {f"staging.{n}": staged[n] for n in STAGED}
-    paths.update({f"marts.{n}": built[n] for n in MARTS})
-    paths.update({f"published.{n}": published[n] for n in MARTS})
-    return RefreshResult(root, paths)
+                      warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Run the whole refresh; returns every table, as ``layer.name``."""
+    staged = stage_tables(raw_orders, raw_menu, raw_promotions, warehouse)
+    built = warehouse.replace("marts", mart_tables(staged["order_clean"], staged["menu_clean"], staged["promotion_clean"]))
+    published = publish_marts(built, warehouse)
+    return {f"{layer}.{name}": df for layer, tables in (("staging", staged), ("marts", built), ("published", published))
+            for name, df in tables.items()}
 
 
 def refresh_idempotence(raw_orders: DataFrame, raw_menu: DataFrame, raw_promotions: DataFrame,
-                        root: str, snapshot_root: str) -> DataFrame:
-    """Run the refresh twice into ``root`` and compare every table.
-
-    The first run's tables are copied to ``snapshot_root`` before the second
-    run replaces them; the result has one row per table with both row counts
-    and whether the two versions hold the same multiset of rows.
-    """
-    spark = raw_orders.sparkSession
-    first = refresh_warehouse(raw_orders, raw_menu, raw_promotions, root)
-    snapshot = {name: replace_table(read_table(spark, path), f"{snapshot_root}/{name}")
-                for name, path in first.paths.items()}
-    second = refresh_warehouse(raw_orders, raw_menu, raw_promotions, root)
-    parts = []
-    for name, path in second.paths.items():
-        before, after = read_table(spark, snapshot[name]), read_table(spark, path)
-        counts = row_counts(spark, {name: snapshot[name]}).withColumnRenamed("row_count", "rows_first")
-        counts2 = row_counts(spark, {name: path}).withColumnRenamed("row_count", "rows_second")
-        same = same_rows(before, after).select(F.lit(name).alias("table_name"), "identical")
-        parts.append(counts.join(counts2, "table_name").join(same, "table_name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "rows_first", "rows_second", "identical")
+                        warehouse: Warehouse) -> DataFrame:
+    """Run the refresh twice and compare every table with the version that
+    the second run replaced: both row counts, and whether the two hold the
+    same multiset of rows."""
+    first = refresh_warehouse(raw_orders, raw_menu, raw_promotions, warehouse)
+    second = refresh_warehouse(raw_orders, raw_menu, raw_promotions, warehouse)
+    same = reduce(DataFrame.unionByName, [same_rows(first[name], df).select(F.lit(name).alias("table_name"), "identical")
+                                          for name, df in second.items()])
+    return row_counts(first).withColumnRenamed("row_count", "rows_first") \
+        .join(row_counts(second).withColumnRenamed("row_count", "rows_second"), "table_name").join(same, "table_name") \
+        .select("table_name", "rows_first", "rows_second", "identical")
+
+
+def publish_if_sound(built: Mapping[str, DataFrame], warehouse: Warehouse) -> bool:
+    """Publish the three marts if each has rows and together they pass every
+    consistency check.  Readers see all three or none of them.  Otherwise the
+    published marts stay as they were.  No other version is left behind."""
+    staged = warehouse.stage("published", built)
+    failed = mart_consistency_check(*(staged[m] for m in ("daily_sales", "weekly_sales", "mtd_sales"))).where("failures > 0")
+    sound = all(df.head(1) for df in staged.values()) and not failed.head(1)
+    if sound:
+        warehouse.switch("published", staged)
+    warehouse.clear_spare("published", staged)
+    return sound
+
+
+def audited_refreshes(inputs: Iterator[tuple[DataFrame, DataFrame, DataFrame]], warehouse: Warehouse) -> DataFrame:
+    """Refresh the published marts once for each of ``inputs`` (clean orders,
+    menu and promotions).  One row per refresh and mart: whether it was
+    accepted, and how many rows readers then find."""
+    rows = []
+    for refresh, tables in enumerate(inputs, 1):
+        built = mart_tables(*tables)
+        accepted = publish_if_sound(built, warehouse)
+        for mart in built:
+            rows.append((refresh, mart, accepted, warehouse.count("published", mart)))
+    return warehouse.spark.createDataFrame(rows, "refresh int, mart string, accepted boolean, row_count bigint")

@@ -224,13 +224,8 @@ def discount_cap_hits(promoted: DataFrame) -> DataFrame:
                       _ratio(F.col("capped_lines"), F.col("lines")).alias("cap_hit_share"), "total_discount")
 
 
-def mart_consistency_check(daily: DataFrame, weekly: DataFrame, mtd: DataFrame,
-                           weekly_rows: DataFrame) -> DataFrame:
-    """Laws tying the marts together, one row per check with its failures.
-
-    ``weekly_rows`` is the weekly mart before numbering (keyed by week
-    start); ``weekly`` the numbered mart.
-    """
+def mart_consistency_check(daily: DataFrame, weekly: DataFrame, mtd: DataFrame) -> DataFrame:
+    """Laws tying the marts together, one row per check with its failures."""
     month_sums = _with_year_month(daily).groupBy("year", "month", "menu_id").agg(
         F.sum("daily_quantity").alias("q"), F.sum("daily_sales").alias("s"), F.sum("daily_cogs").alias("c"),
         F.sum("discount_value").alias("d"), F.sum("daily_profit").alias("p"))

@@ -1,33 +1,21 @@
-"""Reading source tables and replacing materialised tables.
-
-Tables live in three layers under a warehouse root: ``staging`` for cleaned
-sources, ``marts`` for built marts and ``published`` for the copies handed
-to consumers.  A table is a Parquet folder ``<root>/<layer>/<name>``; each
-write replaces the whole folder.
-"""
+"""Reading source tables, and replacing tables at a path or under a catalog
+name.  The tables of the sales warehouse are in
+:mod:`tillroll.sources.warehouse`."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LAYERS = ("staging", "marts", "published")
-
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(root: str, layer: str, name: str) -> str:
-    """Folder of table ``name`` in ``layer`` under the warehouse ``root``."""
-    if layer not in LAYERS:
-        raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    return f"{root.rstrip('/')}/{layer}/{name}"
-
-
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   format: str = "parquet", **options: str) -> str:
     """Write ``df`` to ``path``, replacing whatever was there.
@@ -50,30 +38,12 @@ def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataF
     return spark.read.format(format).load(path)
 
 
-def row_counts(spark: SparkSession, tables: Mapping[str, str], format: str = "parquet") -> DataFrame:
-    """One row per table: ``table_name`` and its ``row_count`` read back from
-    the written files.  Counting runs on the executors; nothing is collected."""
-    parts = [read_table(spark, path, format).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"))
-             for name, path in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def stage_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each cleaned table to the staging layer, replacing older copies.
-    Returns the path of every table by name."""
-    return {name: replace_table(df, table_path(root, "staging", name)) for name, df in tables.items()}
-
-
-def publish_marts(marts: Mapping[str, DataFrame], root: str, format: str = "parquet",
-                  **options: str) -> dict[str, str]:
-    """Write whole copies of the marts to the published layer, each under its
-    own name (inputs are matched by name, never by position)."""
-    return {name: replace_table(df, table_path(root, "published", name), format=format, **options)
-            for name, df in marts.items()}
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name`` and ``row_count``.  Counting runs on
+    the executors; nothing is collected."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def replace_named_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -83,7 +53,7 @@ def replace_named_table(spark: SparkSession, df: DataFrame, name: str) -> DataFr
     return spark.table(name)
 
 
-def preview_table(spark: SparkSession, path: str, n: int, order_by: str) -> DataFrame:
-    """The ``n`` rows with the smallest ``order_by`` of a written table, in
-    that order (a top-n read, not a sample)."""
-    return read_table(spark, path).orderBy(order_by).limit(n)
+def preview_table(table: DataFrame, n: int, order_by: str) -> DataFrame:
+    """The ``n`` rows with the smallest ``order_by``, in that order (a top-n
+    read, not a sample)."""
+    return table.orderBy(order_by).limit(n)

@@ -1,13 +1,12 @@
 """Structured Streaming over raw order lines: repeat removal and marts kept
 current as lines arrive.
 
-Raw lines are read from a folder of Parquet files as they land.  Exact
-repeats (equal order, item, parsed quantity and date text) are dropped
-across batches by Spark's streaming deduplication, whose seen-row state
-lives in the query checkpoint.  Each micro-batch of new distinct rows is
-then merged into a :class:`~tillroll.plans.incremental.MonthlyStore`, which
-rebuilds only the months the batch touches, so late lines update their old
-dates, weeks and month-to-date runs.  A batch that is re-run after a failure
+Raw lines are read from a folder of Parquet files as they land.  Each
+micro-batch is merged into a :class:`~tillroll.plans.incremental.MonthlyStore`,
+which drops repeats of stored rows (equal order, item, parsed quantity and
+date text) and rebuilds only the months the batch touches, so late lines
+update their old dates, weeks and month-to-date runs.  The stream itself
+keeps no state, however many orders it has seen.  A batch that is re-run after a failure
 merges rows already present, which changes nothing, so a stopped and
 restarted stream neither loses nor double counts lines.
 """
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import parse_whole_number
-from tillroll.plans.incremental import MonthlyStore, distinct_order_rows
+from tillroll.plans.incremental import MonthlyStore
 from tillroll.session import write_through
 
 #: Schema of a raw order-line file.
@@ -46,7 +45,7 @@ def run_order_stream(spark: SparkSession, source: str, store: MonthlyStore, chec
     unknown = set(marts) - set(MARTS)
     if unknown:
         raise ValueError(f"unknown marts {sorted(unknown)}; expected some of {MARTS}")
-    rows = distinct_order_rows(order_line_stream(spark, source, max_files_per_trigger))
+    lines = order_line_stream(spark, source, max_files_per_trigger)
     # The static dimensions are cleaned once per run, not once per batch.
     if menu_clean is not None:
         menu_clean = write_through(menu_clean, "menu-clean")
@@ -54,7 +53,7 @@ def run_order_stream(spark: SparkSession, source: str, store: MonthlyStore, chec
         promotion_clean = write_through(promotion_clean, "promotion-clean")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        months = store.merge_rows(batch)
+        months = store.merge(batch)
         if not months.head(1):
             return
         if "daily" in marts:
@@ -64,7 +63,7 @@ def run_order_stream(spark: SparkSession, source: str, store: MonthlyStore, chec
         if "mtd" in marts:
             store.build_mtd(spark, menu_clean, promotion_clean, months)
 
-    query = (rows.writeStream.foreachBatch(absorb)
+    query = (lines.writeStream.foreachBatch(absorb)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
