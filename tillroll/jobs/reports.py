@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.common import (clean_inputs, materialized_aggregate, raw_menu, raw_orders,
                                   raw_promotions)
-from tillroll.plans import audits, baskets, budgets, cleaning, gaps, marts, models, names, orders, reports
+from tillroll.plans import audits, baskets, budgets, cleaning, gaps, late_lines, marts, models, names, orders, reports
 from tillroll.sources.tables import read_source
 from tillroll.sources.warehouse import Warehouse
 
@@ -290,3 +290,10 @@ def run_sales_gap_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_menu_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each item's name in the price list and its edits."""
     return names.menu_name_drift(raw_menu(spark, data_dir), read_source(spark, data_dir, "menu_edits"))
+
+
+def run_late_line_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much late order lines changed each month's marts, per refresh."""
+    i = clean_inputs(spark, data_dir)
+    return late_lines.late_line_mart_drift(raw_orders(spark, data_dir), read_source(spark, data_dir, "order_loads"),
+                                           i.menu_clean, i.promotion_clean)

@@ -31,15 +31,16 @@ def drop_index_column(raw: DataFrame, name: str = "row_index") -> DataFrame:
     return raw.drop(raw.columns[0])
 
 
-def typed_order_rows(raw: DataFrame) -> DataFrame:
+def typed_order_rows(raw: DataFrame, *keep: str) -> DataFrame:
     """Raw order rows with normalised headers, ids as bigint and quantity
-    parsed (missing-value tokens become NULL); sales_date stays raw text."""
+    parsed (missing-value tokens become NULL); sales_date stays raw text.
+    Columns in ``keep`` are taken over."""
     df = normalize_headers(raw)
     return df.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("menu_id").cast("bigint").alias("menu_id"),
         parse_whole_number(F.col("quantity").cast("string")).alias("quantity"),
-        F.col("sales_date").cast("string").alias("sales_date"))
+        F.col("sales_date").cast("string").alias("sales_date"), *keep)
 
 
 def merge_order_lines(rows: DataFrame) -> DataFrame:

@@ -57,9 +57,10 @@ def promoted_order_lines(priced: DataFrame, promotion_clean: DataFrame, dates: D
         capped_discount(F.col("line_sales"), F.col("disc_value"), F.col("max_disc")).cast(DISCOUNT))
 
 
-def daily_item_aggregate(promoted: DataFrame) -> DataFrame:
+def daily_item_aggregate(promoted: DataFrame, *per: str) -> DataFrame:
     """One row per sales date and item with lines, the shared base of all
-    marts, from lines that stand for ``lines`` order lines each.
+    marts, from lines that stand for ``lines`` order lines each.  Columns in
+    ``per`` split the rows further.
 
     Sums and maxima compose, so weekly totals are roll-ups of these rows and
     month-to-date totals are running sums of them.
@@ -67,7 +68,7 @@ def daily_item_aggregate(promoted: DataFrame) -> DataFrame:
     def total(measure, kind: str):
         return F.sum((measure * F.col("lines")).cast(kind)).cast(kind)
 
-    agg = promoted.groupBy("sales_date", "menu_id").agg(
+    agg = promoted.groupBy("sales_date", "menu_id", *per).agg(
         total(F.col("quantity"), "bigint").alias("quantity"),
         total(F.col("line_sales"), MONEY).alias("sales"),
         total(F.col("line_cogs"), MONEY).alias("cogs"),
@@ -75,7 +76,7 @@ def daily_item_aggregate(promoted: DataFrame) -> DataFrame:
         total(zero_if_missing(F.col("line_discount"), DISCOUNT), DISCOUNT).alias("discount"),
         zero_if_missing(F.max("promotion_id"), "bigint").alias("promotion_id"))
     return agg.select(
-        "sales_date", "menu_id",
+        "sales_date", "menu_id", *per,
         F.year("sales_date").cast("int").alias("year"),
         F.month("sales_date").cast("int").alias("month"),
         week_start("sales_date").alias("week_start"),
