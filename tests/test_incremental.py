@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from fixtures import MTD_SALES, ORDER_CLEAN, as_text, raw_tables
+from fixtures import DAILY_SALES, MTD_SALES, ORDER_CLEAN, WEEKLY_SALES, as_text, raw_tables
 from pyspark.sql import functions as F
 
 from tillroll.plans import cleaning
@@ -29,12 +29,13 @@ def test_month_rebuild_renumbers_ids(spark, scratch):
     menu_clean, promotion_clean = cleaning.clean_menu(menu), cleaning.clean_promotions(promotions)
     store = MonthlyStore(os.path.join(scratch, "store"))
     store.load(orders.where(F.col("row_index") != 1))
-    store.build_mtd(spark, menu_clean, promotion_clean)
+    store.build_marts(spark, menu_clean, promotion_clean)
     months = store.merge(orders.where(F.col("row_index") == 1))
     assert [r[0].isoformat() for r in months.collect()] == ["2024-01-01"]
-    store.build_mtd(spark, menu_clean, promotion_clean, months)
-    got = store.mtd_sales(spark).orderBy("month_to_date_sales_id").collect()
-    assert as_text(got) == MTD_SALES
+    store.build_marts(spark, menu_clean, promotion_clean, months)
+    built = store.numbered_marts(spark)
+    for name, expected in (("daily_sales", DAILY_SALES), ("weekly_sales", WEEKLY_SALES), ("mtd_sales", MTD_SALES)):
+        assert as_text(built[name].orderBy(built[name].columns[0]).collect()) == expected
 
 
 def test_stream_stop_and_restart(spark, scratch):

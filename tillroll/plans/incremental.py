@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from tillroll.functions.dates import ORDER_DATE_FORMS, require_date
 from tillroll.operators.cleaning import drop_duplicate_rows, drop_incomplete_rows
+from tillroll.operators.windows import add_sequential_id
 from tillroll.plans import marts
 from tillroll.plans.cleaning import ORDER_COLUMNS, ORDER_KEY, drop_index_column, merge_order_lines, typed_order_rows
 
@@ -63,10 +64,11 @@ def mtd_rows_ranked(order_clean: DataFrame, menu_clean: DataFrame, promotion_cle
     return rows.withColumn("_rank", rank.cast("bigint"))
 
 
-def _replace_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df`` (and only those).
-    ``df`` must not read ``path`` itself."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+def _replace_months(df: DataFrame, path: str, whole: bool = False) -> None:
+    """Replace the month partitions present in ``df`` and only those, or the
+    ``whole`` table.  ``df`` must not read ``path`` itself."""
+    mode = "static" if whole else "dynamic"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(MONTH).parquet(path)
 
 
 def with_month_offsets(rows: DataFrame, id_name: str) -> DataFrame:
@@ -167,27 +169,33 @@ class MonthlyStore:
         return self._read(spark, self.order_clean_path, schema=ORDER_CLEAN_SCHEMA).select(*ORDER_KEY, "quantity")
 
     def build_daily(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                    months: DataFrame) -> None:
-        """Rebuild the daily rows (no sequential id) of ``months``."""
+                    months: DataFrame | None = None) -> None:
+        """Rebuild the daily rows (no sequential id) of ``months`` (all when
+        None)."""
         oc = self._read(spark, self.order_clean_path, months, ORDER_CLEAN_SCHEMA)
         agg = marts.build_daily_item_aggregate(oc.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean)
         rows = marts.daily_sales_rows(agg).withColumn(MONTH, F.trunc("sales_date", "month"))
-        _replace_months(rows, self.daily_path)
+        _replace_months(rows, self.daily_path, months is None)
 
     def build_weekly(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                     months: DataFrame) -> None:
-        """Rebuild the weekly rows of every week overlapping ``months``.
+                     months: DataFrame | None = None) -> None:
+        """Rebuild the weekly rows of every week overlapping ``months`` (all
+        when None).
 
         Weekly rows are stored by the month of their Monday.  A touched
         month changes weeks starting in it or in the month before, and the
         weeks of a stored month reach at most six days into the next one.
         """
-        week_months = months.select(MONTH).union(months.select(F.add_months(MONTH, -1).alias(MONTH))).distinct()
-        needed = week_months.union(week_months.select(F.add_months(MONTH, 1).alias(MONTH))).distinct()
+        week_months = needed = months
+        if months is not None:
+            week_months = months.select(MONTH).union(months.select(F.add_months(MONTH, -1).alias(MONTH))).distinct()
+            needed = week_months.union(week_months.select(F.add_months(MONTH, 1).alias(MONTH))).distinct()
         oc = self._read(spark, self.order_clean_path, needed, ORDER_CLEAN_SCHEMA)
         agg = marts.build_daily_item_aggregate(oc.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean)
         rows = marts.weekly_sales_rows(agg, promotion_clean).withColumn(MONTH, F.trunc("week_start", "month"))
-        _replace_months(rows.join(F.broadcast(week_months), MONTH, "left_semi"), self.weekly_path)
+        if week_months is not None:
+            rows = rows.join(F.broadcast(week_months), MONTH, "left_semi")
+        _replace_months(rows, self.weekly_path, months is None)
 
     def daily_sales(self, spark: SparkSession) -> DataFrame:
         """Daily rows of all months, without the sequential id."""
@@ -207,10 +215,20 @@ class MonthlyStore:
         replace exactly those month partitions."""
         oc = self._read(spark, self.order_clean_path, months, ORDER_CLEAN_SCHEMA)
         rows = mtd_rows_ranked(oc, menu_clean, promotion_clean)
-        if months is None:
-            rows.write.mode("overwrite").partitionBy(MONTH).parquet(self.mtd_path)
-        else:
-            _replace_months(rows, self.mtd_path)
+        _replace_months(rows, self.mtd_path, months is None)
+
+    def build_marts(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
+                    months: DataFrame | None = None) -> None:
+        """Build all three marts for ``months`` (all when None)."""
+        for build in (self.build_daily, self.build_weekly, self.build_mtd):
+            build(spark, menu_clean, promotion_clean, months)
+
+    def numbered_marts(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The marts by name, with their sequential ids over all months."""
+        daily = add_sequential_id(self.daily_sales(spark), "sales_id", ["sales_date"], ["menu_id"])
+        weekly = add_sequential_id(self.weekly_sales(spark), "weekly_sales_id", ["week_start"], ["menu_id"])
+        return {"daily_sales": daily.select(marts.DAILY_COLUMNS), "weekly_sales": weekly.select(marts.WEEKLY_COLUMNS),
+                "mtd_sales": self.mtd_sales(spark)}
 
     def mtd_sales(self, spark: SparkSession) -> DataFrame:
         """The month-to-date mart with ids renumbered across all months."""

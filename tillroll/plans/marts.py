@@ -24,6 +24,11 @@ from tillroll.session import write_through
 MONEY = "decimal(38,2)"
 DISCOUNT = "decimal(38,6)"
 
+DAILY_COLUMNS = ["sales_id", "sales_date", "menu_id", "daily_quantity", "daily_sales", "daily_cogs", "discount_value",
+                 "daily_profit"]
+WEEKLY_COLUMNS = ["weekly_sales_id", "week", "menu_id", "promotion_id", "weekly_quantity", "weekly_sales", "weekly_cogs",
+                  "weekly_discount", "weekly_profit"]
+
 
 def sold_lines(order_clean: DataFrame) -> DataFrame:
     """Order lines counted per date, item and quantity, as a written table."""
@@ -104,8 +109,7 @@ def daily_sales_rows(agg: DataFrame) -> DataFrame:
 def daily_sales(agg: DataFrame) -> DataFrame:
     """Daily mart from the aggregate, numbered by sales_date then menu_id."""
     numbered = add_sequential_id(daily_sales_rows(agg), "sales_id", ["sales_date"], ["menu_id"])
-    return numbered.select("sales_id", "sales_date", "menu_id", "daily_quantity", "daily_sales",
-                           "daily_cogs", "discount_value", "daily_profit")
+    return numbered.select(DAILY_COLUMNS)
 
 
 def weekly_promotion_terms(weeks: DataFrame, promotion_clean: DataFrame) -> DataFrame:
@@ -149,8 +153,7 @@ def weekly_sales(agg: DataFrame, promotion_clean: DataFrame) -> DataFrame:
     """Weekly mart, numbered by week_start then menu_id."""
     numbered = add_sequential_id(weekly_sales_rows(agg, promotion_clean), "weekly_sales_id",
                                  ["week_start"], ["menu_id"])
-    return numbered.select("weekly_sales_id", "week", "menu_id", "promotion_id", "weekly_quantity",
-                           "weekly_sales", "weekly_cogs", "weekly_discount", "weekly_profit")
+    return numbered.select(WEEKLY_COLUMNS)
 
 
 MTD_MEASURES = {
