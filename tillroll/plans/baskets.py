@@ -34,8 +34,8 @@ def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pair counts of each Arrow batch of baskets, as (item_a, item_b, together).
 
     Items are renumbered densely within the batch; baskets of the same size
-    are stacked so every pair position is one vectorised column pick, and
-    ``bincount`` over the flattened cell numbers adds them up.
+    are stacked so every pair position is one vectorised column pick.  Only
+    pairs that occur take memory, however many items there are.
     """
     for frame in frames:
         sets = [np.asarray(items, dtype=np.int64) for items in frame["items"] if len(items) > 1]
@@ -43,7 +43,7 @@ def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         universe, inverse = np.unique(np.concatenate(sets), return_inverse=True)
         n = len(universe)
-        total = np.zeros(n * n, dtype=np.int64)
+        pairs = []
         by_size: dict[int, list[np.ndarray]] = {}
         start = 0
         for s in sets:
@@ -52,9 +52,9 @@ def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for size, members in by_size.items():
             block = np.vstack(members)
             first, second = np.triu_indices(size, 1)
-            total += np.bincount((block[:, first] * n + block[:, second]).ravel(), minlength=n * n)
-        hit = np.nonzero(total)[0]
-        yield pd.DataFrame({"item_a": universe[hit // n], "item_b": universe[hit % n], "together": total[hit]})
+            pairs.append((block[:, first] * n + block[:, second]).ravel())
+        hit, together = np.unique(np.concatenate(pairs), return_counts=True)
+        yield pd.DataFrame({"item_a": universe[hit // n], "item_b": universe[hit % n], "together": together})
 
 
 def pair_counts(basket_table: DataFrame) -> DataFrame:
