@@ -83,10 +83,26 @@ def test_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     texts = [_random_text(rng, rng.randrange(0, 60)) for _ in range(40)] + [None, "", "stone " * 5]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *texts[:5]])], "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    monkeypatch.setattr(decontamination, "PART_WINDOWS", 12)
-    assert len(decontamination.shared_finders(decontamination.benchmark_windows(benchmark, 4))) > 2
+    monkeypatch.setattr(decontamination, "PART_CODES", 12)
+    monkeypatch.setattr(decontamination, "PART_BYTES", 60)
+    assert len(decontamination.shared_finders(docs, decontamination.benchmark_windows(benchmark, 4))) > 2
     got = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in benchmark_hits(docs, benchmark, 4).collect())
     assert got == [(i, *_expected(t, items, 4)) for i, t in enumerate([*texts, *texts[:5]])]
+    docs = docs.withColumn("before", docs_marker()).withColumn("text_key", docs_marker())
     kept = drop_contaminated(docs, benchmark, 4)
     assert kept.columns == docs.columns
+    assert {r["before"] for r in kept.collect()} == {"an extra column"}
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, n, hit, _ in got if not hit or hit * 20 < n]
+
+
+def test_equal_codes_of_different_windows_give_no_hits(spark):
+    from pyspark.sql import functions as F
+    docs = spark.createDataFrame([("one two three four",)], "text string")
+    windows = decontamination.benchmark_windows(
+        spark.createDataFrame([(1, "two three"), (2, "five six"), (3, "seven eight")], "item_id bigint, text string"), 4)
+    code = windows.where("item = '1'").first()["code"]
+    forced = windows.withColumn("code", F.when(F.col("item") == "3", F.col("code")).otherwise(code))
+    assert {r["item"] for r in decontamination.occurring_windows(docs, forced).collect()} == {"1", "2"}
+    (finder,) = decontamination.shared_finders(docs, forced)
+    assert finder.value.find("one two three four") == (4, [(1, 3)], {"1"})
+    assert finder.value.find("five sixty six") == (3, [], set())

@@ -1,13 +1,17 @@
 """Benchmark passages inside documents.
 
 A benchmark item is cut into windows of ``window`` consecutive words; an item
-of fewer words is one window.  Each window is known by a 64-bit code computed
-from its words, and a document's windows are looked up in the sorted codes of
-the benchmark.  Among a billion words, the chance that a single window is
-mistaken for one of ten million others is about one in two thousand.
-
-A benchmark of more than ``PART_WINDOWS`` windows is searched for in parts.
-What the parts find in a text is put together before anything is counted.
+of fewer words is one window.  One Aho-Corasick automaton over the normalised
+windows scans each text once, and its hits are mapped back to places in the
+original text.
+
+An automaton takes some forty bytes for each letter, too much for millions of
+windows.  So only windows that may occur get into it: each window has a 64-bit
+code computed from its words, and those whose code is found nowhere in the
+documents are left out first.  Two windows with one code cost a little memory,
+never a wrong hit.  If the rest is still too large, several automata are used
+in turn, and what they find in a text is put together before anything is
+counted.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
 lower-cased.  NULL texts have no words: such a document has no hits and such
@@ -19,9 +23,9 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,8 +35,10 @@ from pyspark.sql import functions as F
 
 from tillroll.session import write_through
 
-#: Windows searched for at once.  Every Python worker holds them, at twelve bytes each.
-PART_WINDOWS = 10_000_000
+#: Window codes looked up at once.  Every Python worker holds them, at eight bytes each.
+PART_CODES = 10_000_000
+#: Bytes of window text in one automaton, which takes some forty times as much memory.
+PART_BYTES = 4_000_000
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = re.compile(WORD_PATTERN)
@@ -63,41 +69,49 @@ def window_codes(words: list[bytes], sizes: Collection[int]) -> Iterator[tuple[i
             yield size, codes
 
 
-@dataclass(frozen=True)
 class PassageFinder:
-    """Finds windows of benchmark items in texts."""
-
-    codes: np.ndarray  # sorted; a window of several items comes once for each
-    items: np.ndarray  # each code's place in names, -1 for an item without an id
-    names: list[str]
-    sizes: frozenset[int]
+    """Finds windows of benchmark items in texts, given as words joined by
+    spaces with the item's id."""
+
+    def __init__(self, windows: Iterable[tuple[bytes, str | None]]):
+        named: dict[bytes, set[str]] = {}
+        for words, item in windows:
+            named.setdefault(words, set()).update(() if item is None else (item,))
+        self.windows = [(words.count(b" ") + 1, items) for words, items in named.items()]
+        self.automaton = ahocorasick.Automaton()
+        for i, words in enumerate(named):
+            self.automaton.add_word(_letters([words]), i)
+        self.automaton.make_automaton()
 
     def find(self, text: str | None, before: dict | None = None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, the runs of hit words as ``(first, last + 1)``
         and the ids of the items found.  Hits found ``before`` are included."""
         words = words_of(text)
+        letters = _letters(words)
+        hits = list(self.automaton.iter(letters)) if self.windows and words else []
         found = set(before["items"]) if before else set()
+        if not hits and not before:
+            return len(words), [], found
         steps = np.zeros(len(words) + 1, np.int64)  # by how much the number of hits over a word changes
         if before:
             np.add.at(steps, before["starts"], 1)
             np.add.at(steps, before["ends"], -1)
-        any_hit = bool(before)
-        for size, codes in window_codes(words, self.sizes):
-            first = np.searchsorted(self.codes, codes)
-            hits = np.flatnonzero(self.codes[np.minimum(first, len(self.codes) - 1)] == codes)
-            if hits.size:
-                any_hit = True
-                steps[hits] += 1
-                steps[hits + size] -= 1
-                ends = np.searchsorted(self.codes, codes[hits], "right")
-                for a, b in set(zip(first[hits].tolist(), ends.tolist(), strict=True)):
-                    found.update(self.names[i] for i in self.items[a:b].tolist() if i >= 0)
-        if not any_hit:
-            return len(words), [], found
+        if hits:
+            places, windows = np.array(hits).T
+            # A hit ends at the space after its last word; the n-th space, from 0, stands before word n.
+            ends = np.searchsorted(np.flatnonzero(np.frombuffer(letters.encode("latin-1"), np.uint8) == 32), places)
+            np.add.at(steps, ends, -1)
+            np.add.at(steps, ends - np.array([self.windows[i][0] for i in windows.tolist()]), 1)
+            found.update(*(self.windows[i][1] for i in set(windows.tolist())))
         edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False)).tolist()
         return len(words), list(zip(edges[::2], edges[1::2], strict=True)), found
 
 
+def _letters(words: list[bytes]) -> str:
+    """The words between single spaces, a character for each byte."""
+    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+
 def character_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
     """Runs of words as character offsets ``start`` and ``end`` (exclusive)."""
     places = [m.span() for m in WORD.finditer(text)]
@@ -106,8 +120,8 @@ def character_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, in
 
 def benchmark_windows(benchmark: DataFrame, window: int, item_id: str | None = "item_id",
                       text: str = "text") -> DataFrame:
-    """The distinct ``(code, size, item)`` of all windows; without ``item_id``
-    the items are not named."""
+    """The distinct windows: ``code``, ``size``, ``words`` and ``item``;
+    without ``item_id`` the items are not named."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -115,37 +129,72 @@ def benchmark_windows(benchmark: DataFrame, window: int, item_id: str | None = "
                 for size, codes in window_codes(words, {min(window, len(words))}):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(codes.view(np.int64)), pa.array(np.full(len(codes), size, np.int32)),
-                         pa.array([item] * len(codes), pa.string())], ["code", "size", "item"])
+                         pa.array([b" ".join(words[i:i + size]) for i in range(len(codes))], pa.binary()),
+                         pa.array([item] * len(codes), pa.string())], ["code", "size", "words", "item"])
 
     named = F.col(item_id) if item_id else F.lit(None)
     return benchmark.select(named.cast("string").alias("item"), F.col(text).alias("text")) \
-        .mapInArrow(run, "code bigint, size int, item string").distinct()
+        .mapInArrow(run, "code bigint, size int, words binary, item string").distinct()
 
 
-def shared_finders(windows: DataFrame) -> list[Broadcast]:
-    """Finders that have all ``windows`` between them, sent to every executor."""
+def occurring_windows(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
+    """The ``windows`` whose codes occur in ``docs``: all that occur, and
+    hardly any other."""
+    def run(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+        known, sizes = shared.value
+        for batch in batches:
+            seen = [np.empty(0, np.uint64)]
+            for value in batch.column(0):
+                for _, codes in window_codes(words_of(value.as_py()), sizes):
+                    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    seen.append(codes[known[place] == codes])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(seen)).view(np.int64))], ["code"])
+
+    codes = write_through(windows.select("code", "size").distinct(), "window-codes")
+    parts = -(-codes.count() // PART_CODES)
+    found = []
+    for part in range(parts):
+        table = codes.where(F.pmod(F.xxhash64("code"), F.lit(parts)) == part).toArrow()
+        known = np.sort(table["code"].to_numpy().view(np.uint64))
+        if known.size:
+            shared = docs.sparkSession.sparkContext.broadcast((known, frozenset(table["size"].unique().to_pylist())))
+            found.append(docs.select(text).mapInArrow(functools.partial(run, shared=shared), "code bigint"))
+    if not found:
+        return windows.limit(0)
+    return windows.join(functools.reduce(DataFrame.unionByName, found).distinct(), "code", "left_semi")
+
+
+def shared_finders(docs: DataFrame, windows: DataFrame, text: str = "text") -> list[Broadcast]:
+    """Finders that have all ``windows`` in ``docs`` between them, sent to
+    every executor."""
     windows = write_through(windows, "benchmark-windows")
-    parts = max(1, -(-windows.count() // PART_WINDOWS))
+    windows = write_through(occurring_windows(docs, windows, text), "occurring-windows")
+    size = windows.agg(F.sum(F.length("words"))).first()[0] or 0
+    parts = max(1, -(-size // PART_BYTES))
     finders = []
     for part in range(parts):
-        table = windows.where(F.pmod(F.xxhash64("code", "item"), F.lit(parts)) == part).toArrow()
-        codes = table["code"].to_numpy().view(np.uint64)
-        order = np.argsort(codes)
-        named = table["item"].combine_chunks().dictionary_encode()
-        finders.append(windows.sparkSession.sparkContext.broadcast(PassageFinder(
-            codes[order], named.indices.fill_null(-1).to_numpy()[order], named.dictionary.to_pylist(),
-            frozenset(table["size"].unique().to_pylist()))))
+        table = windows.where(F.pmod(F.xxhash64("words", "item"), F.lit(parts)) == part).toArrow()
+        finders.append(docs.sparkSession.sparkContext.broadcast(
+            PassageFinder(zip(table["words"].to_pylist(), table["item"].to_pylist(), strict=True))))
     return finders
 
 
+def spare_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column has it."""
+    while name.lower() in (c.lower() for c in table.columns):
+        name = f"_{name}"
+    return name
+
+
 BEFORE = "struct<starts: array<bigint>, ends: array<bigint>, items: array<string>>"
 
 
 def with_hits_before(docs: DataFrame, finders: Sequence[Broadcast], text: str) -> DataFrame:
-    """``docs`` with a last column ``_before``: what ``finders`` find in each
+    """``docs`` with one more column, the last: what ``finders`` find in each
     text.  Without finders it is NULL, and no row is moved."""
+    before = spare_name(docs, "before")
     if not finders:
-        return docs.withColumn("_before", F.lit(None).cast(BEFORE))
+        return docs.withColumn(before, F.lit(None).cast(BEFORE))
 
     def run(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,9 +212,10 @@ def with_hits_before(docs: DataFrame, finders: Sequence[Broadcast], text: str) -
         functools.partial(run, shared=shared), "key string, starts array<bigint>, ends array<bigint>, items array<string>")
         for shared in finders]
     merged = write_through(functools.reduce(DataFrame.unionByName, hits).distinct(), "passage-hits").groupBy("key").agg(
-        F.struct(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")]).alias("_before"))
-    return docs.withColumn("_text_key", key).join(merged.withColumnRenamed("key", "_text_key"), "_text_key", "left") \
-        .select(*docs.columns, "_before")
+        F.struct(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")]).alias(before))
+    text_key = spare_name(docs, "text_key")
+    return docs.withColumn(text_key, key).join(merged.withColumnRenamed("key", text_key), text_key, "left") \
+        .select(*docs.columns, before)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_id: str = "doc_id",
@@ -173,7 +223,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_
     """Per row of ``docs``: its word count, the words inside benchmark
     windows, the sorted ids of the items found and the hit passages as
     character spans of the original text."""
-    *others, shared = shared_finders(benchmark_windows(benchmark, window))
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    *others, shared = shared_finders(rows, benchmark_windows(benchmark, window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +236,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, doc_
                              "spans": character_spans(body, runs) if runs else []})
             yield pa.RecordBatch.from_pylist(rows, schema=_HIT_ARROW)
 
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     return with_hits_before(rows, others, "text").mapInArrow(run, HIT_SCHEMA)
 
 
@@ -210,7 +260,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, t
     """``docs`` without its contaminated rows, all columns kept.  Unless the
     benchmark has several parts, rows are filtered where they are read,
     without a shuffle."""
-    *others, shared = shared_finders(benchmark_windows(benchmark, window, item_id=None))
+    *others, shared = shared_finders(docs, benchmark_windows(benchmark, window, item_id=None), text)
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
