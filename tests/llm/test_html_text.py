@@ -39,6 +39,25 @@ PAGES = {
     "main part in furniture": (f"<div class=with-sidebar><main><p>{LONG}</main></div>", LONG.strip()),
     "article in furniture": (f"<div class=with-sidebar><article><p>{LONG}</article></div>", LONG.strip()),
     "article and comments": (f"<article><p>{LONG}</article><div id=comments><article><p>{LONG}</article></div>", LONG.strip()),
+    "content in a wrapper named for its sidebar": (
+        f"<div class='site right-sidebar'><div class=entry-content><p>{LONG}</div><div class=sidebar>Our shop</div></div>",
+        LONG.strip()),
+    "wrapper named for its sidebar": (
+        f"<div class=right-sidebar><p>{LONG}<p>{LONG}<div class=share-buttons>Share</div></div>", f"{LONG.strip()}\n{LONG.strip()}"),
+    "content without sidebar": (f"<div class='content no-sidebar'><p>{LONG}</div>", LONG.strip()),
+    "related work": (f"<article><p>{LONG}<section class=related-work><h2>Related work</h2><p>{LONG}</section></article>",
+                     f"{LONG.strip()}\nRelated work\n{LONG.strip()}"),
+    "related posts": (f"<article><p>{LONG}<div class=related-posts><p>{LONG[:60]}</div></article>", LONG.strip()),
+    "heading in a named header": (f"<article><div class=entry-header><h1>Flood</h1></div><p>{LONG}</article>", f"Flood\n{LONG.strip()}"),
+    "named parts": (
+        f"<div id=siteHeader>Our town</div><div class=main-nav>Home</div><div class=post-body><p>{LONG}</div>"
+        f"<div class=comment-list><div class=comment-body>{LONG * 3}</div></div><div class=site-footer>Since 1990</div>", LONG.strip()),
+    "long comments without marks": (f"<div>{LONG}</div><div id=comments><p>{LONG}<p>{LONG}<p>{LONG}</div>", LONG.strip()),
+    "list of links after the text": (
+        f"<article><p>{LONG}<p>{LONG}<ul><li><a>Rain again</a><li><a>A new bridge</a><li><a>Old mills</a><li><a>Boats</a></ul></article>",
+        f"{LONG.strip()}\n{LONG.strip()}"),
+    "links between text": (f"<article><p>{LONG}<p><a>The map of the river</a><p>{LONG}</article>",
+                           f"{LONG.strip()}\nThe map of the river\n{LONG.strip()}"),
     "unclosed script": ("<article>Text<script>var a = '<p>b</p>'", "Text"),
 }
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -48,6 +49,13 @@ FURNITURE_WORDS = frozenset(
     "modal nav navigation navbar newsletter notice notices popup promo promotion related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
 CONTENT_WORDS = frozenset("article body content entry main post story".split())
+COMMENT_WORDS = frozenset("comment comments disqus".split())
+#: Words that only say what holds or lists a thing: a "comment-list" is about comments, "related-posts" are related.
+HOLDER_WORDS = frozenset(
+    "area articles bar block box buttons col column container content body inner item items links list news outer panel posts "
+    "region row section slot stories text top bottom unit widget widgets wrap wrapper".split())
+#: "no-sidebar" and "with-menu" say how a page is laid out, not what an element is.
+LAYOUT_WORDS = frozenset("has no with without".split())
 
 #: Blocks of hand-labelled sample pages, in page order: the mark of the
 #: enclosing element, words, words inside links, and 1 for main text.
@@ -65,6 +73,9 @@ wiki    plain 3 3 0 | plain 4 4 0 | plain 5 0 1 | plain 90 12 1 | plain 70 8 1 |
 old     plain 1 1 0 | plain 1 1 0 | plain 2 2 0 | plain 40 0 1 | plain 33 1 1 | plain 4 0 1 | plain 28 0 1 | plain 4 1 0 | plain 3 3 0
 shop    plain 2 2 0 | plain 3 3 0 | plain 5 5 0 | plain 4 4 0 | plain 3 0 0 | plain 2 2 0 | plain 4 4 0 | plain 6 5 0
 letter  plain 25 0 1 | plain 48 0 1 | plain 3 0 1 | plain 37 0 1
+tags    content 6 0 1 | content 70 2 1 | content 2 2 0 | content 1 1 0 | content 3 3 0 | content 2 2 0 | content 1 1 0 | furniture 9 1 0
+more    content 55 1 1 | content 40 0 1 | content 8 8 0 | content 9 9 0 | content 7 7 0 | content 11 11 0 | content 6 6 0 | furniture 3 3 0
+tail    content 30 0 1 | content 60 1 1 | content 2 2 0 | content 3 3 0 | content 2 2 0 | content 1 1 0
 forum   plain 2 2 0 | plain 3 2 0 | plain 65 0 1 | plain 22 1 1 | plain 3 3 0 | plain 2 2 0 | furniture 44 0 0 | furniture 29 0 0
 links   plain 18 18 0 | plain 25 24 0 | plain 16 16 0 | plain 30 29 0 | plain 12 12 0
 """
@@ -78,22 +89,52 @@ class Block:
     words: int
     linked: int
     mark: str
+    named: tuple[int, ...] = ()  # the elements around it that are furniture by their names, counted by start tags
+
+
+def named_for(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """What an element's class, id and role call it: of a compound name such
+    as "site-footer" or "comment-list" the last word that isn't a mere holder."""
+    found = set()
+    for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split():
+        words = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
+        while len(words) > 1 and words[-1] in HOLDER_WORDS and words[-2] not in CONTENT_WORDS:
+            words.pop()
+        if words and not LAYOUT_WORDS & set(words[:-1]):
+            found.add(words[-1])
+    return found
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self, wrapped: bool):
+    def __init__(self, wrapped: bool, wrappers: frozenset[int]):
         super().__init__(convert_charrefs=True)
         self.wrapped = wrapped  # the page's text is inside a form or other furniture
+        self.wrappers = wrappers  # elements whose names say furniture though they hold the page
+        self.tags = 0
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # enclosing block elements with their marks
+        # Enclosing block elements, their marks, and the elements named as furniture up to there.
+        self.open: list[tuple[str, str, tuple[int, ...]]] = []
         self.hidden: list[tuple[str, int]] = []  # open hidden elements with the number of blocks around them
         self.button: tuple[int, int] | None = None  # first block inside a button, and the number of blocks around it
         self.in_link = False
         self.said: list[tuple[str, bool]] = []
 
-    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        around = self.open[-1][1] if self.open else "plain"
-        named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", (v or "").lower())}
+    def _enter(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        _, around, outer = self.open[-1] if self.open else ("", "plain", ())
+        named = named_for(attrs)
+        if named & FURNITURE_WORDS and not named & COMMENT_WORDS and tag not in FURNITURE:
+            if self.tags in self.wrappers:
+                named -= FURNITURE_WORDS
+            else:
+                outer = (*outer, self.tags)
+        self.open.append((tag, self._mark(tag, named, around), outer))
+
+    def _mark(self, tag: str, named: set[str], around: str) -> str:
+        # An element called both, like a "content sidebar-right", is content; comments never are.
+        if named & CONTENT_WORDS and not named & COMMENT_WORDS and tag not in FURNITURE:
+            named -= FURNITURE_WORDS
+        if around == "content":
+            named.discard("header")
         if around in ("furniture", "boxed"):
             # Only one element of a page is its main part, but menus and comments can hold articles.
             if tag == "main" or tag == "article" and self.wrapped and not named & FURNITURE_WORDS:
@@ -113,7 +154,7 @@ class _BlockReader(HTMLParser):
         words = "".join(t for t, _ in self.said).split()
         if words:
             linked = min(len(words), sum(len(t.split()) for t, link in self.said if link))
-            self.blocks.append(Block(" ".join(words), len(words), linked, self.open[-1][1] if self.open else "plain"))
+            self.blocks.append(Block(" ".join(words), len(words), linked, *(self.open[-1][1:] if self.open else ("plain",))))
         self.said = []
 
     def _end_hidden(self, tag: str) -> None:
@@ -126,6 +167,7 @@ class _BlockReader(HTMLParser):
             self.hidden.pop()
 
     def handle_starttag(self, tag, attrs):
+        self.tags += 1
         self._end_hidden(tag)
         if self.hidden and self.hidden[-1][0] in ("svg", "foreignobject"):
             if tag in HIDDEN or tag == "foreignobject":
@@ -145,7 +187,7 @@ class _BlockReader(HTMLParser):
                 # These blocks go if the button's end tag comes; if it's missing, they are the page's.
                 self.button = len(self.blocks), self.hidden.pop()[1]
             if tag not in VOID and tag != "p":
-                self.open.append((tag, self._mark(tag, attrs)))
+                self._enter(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
         self._end_hidden(tag)
@@ -166,7 +208,7 @@ class _BlockReader(HTMLParser):
                 self.button = None
         elif tag not in INLINE:
             inner = self.hidden[-1][0] if self.hidden else None
-            if inner == "foreignobject" or inner == "svg" and all(t != tag for t, _ in self.open):
+            if inner == "foreignobject" or inner == "svg" and all(t != tag for t, *_ in self.open):
                 return
             self.flush()
             for i in range(len(self.open) - 1, -1, -1):
@@ -185,8 +227,8 @@ class _BlockReader(HTMLParser):
             self.said.append((data, self.in_link))
 
 
-def _read_blocks(html: str | None, wrapped: bool) -> list[Block]:
-    reader = _BlockReader(wrapped)
+def _read_blocks(html: str | None, wrapped: bool, wrappers: frozenset[int] = frozenset()) -> list[Block]:
+    reader = _BlockReader(wrapped, wrappers)
     reader.feed(html or "")
     reader.close()
     reader.flush()
@@ -198,13 +240,20 @@ def page_blocks(html: str | None) -> list[Block]:
 
     Where nothing else is marked as content, a form with most of the page's
     words is taken for a wrapper of the page, and so is furniture around an
-    article.
+    article.  An element with most of the page's words is no furniture,
+    whatever its name, unless it holds comments.
     """
     blocks = _read_blocks(html, wrapped=False)
+    words = Counter()
+    for block in blocks:
+        words.update(dict.fromkeys(block.named, block.words))
+    wrappers = frozenset(n for n, inside in words.items() if 2 * inside > sum(b.words for b in blocks))
+    if wrappers:
+        blocks = _read_blocks(html, wrapped=False, wrappers=wrappers)
     marks = {b.mark for b in blocks}
     if "content" not in marks and ("boxed" in marks or "form" in marks and 2 * sum(
             b.words for b in blocks if b.mark == "form") > sum(b.words for b in blocks)):
-        blocks = _read_blocks(html, wrapped=True)
+        blocks = _read_blocks(html, wrapped=True, wrappers=wrappers)
     return blocks
 
 
