@@ -39,6 +39,17 @@ def test_held_out_accuracy(spark):
     assert len(kept & {i for i, y in truth.items() if not y}) > 0.98 * (len(truth) - sum(truth.values()))
 
 
+def test_clean_documents_stay_if_all_are_labelled(spark):
+    docs, truth = _corpus(1200)
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    for unlabelled in (0, 5):
+        labels = spark.createDataFrame([(i, y) for i, y in truth.items() if i >= unlabelled], "doc_id bigint, toxic int")
+        kept = {r["doc_id"] for r in toxicity.drop_toxic(df, labels).collect()}
+        clean = {i for i, y in truth.items() if not y}
+        assert len(kept & clean) > 0.98 * len(clean)
+        assert len(kept - clean) < 0.1 * (len(truth) - len(clean))
+
+
 def test_one_toxic_word_counts_in_a_very_long_text():
     docs, truth = _corpus()
     model = toxicity.fit_model([t for i, t in docs if truth[i]][:200], [t for _, t in docs[1000:]], 0.12)

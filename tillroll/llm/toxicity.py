@@ -135,22 +135,28 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     ``MAX_UNLABELLED`` without a label, picked by a hash of their ids.
 
     Held-out documents take no part.  The class prior is the toxic share of
-    the remaining labels.
+    the remaining labels.  Where fewer documents lack a label than have one,
+    labelled ones of both kinds make up the difference, without their labels:
+    if each document has a label, they are all there is to learn from.
     """
     seen = labels.where(~held_out(doc_id)).select(F.col(doc_id).alias("id"), F.col(label).alias("toxic"))
-    prior = seen.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    prior, n_labels = seen.agg(F.avg(F.col("toxic").cast("double")), F.count("toxic")).first()
     ids = docs.where(~held_out(doc_id)).select(F.col(doc_id).alias("id"))
     order = F.xxhash64("id"), F.col("id")
     toxic = seen.where("toxic = 1").select("id").distinct().join(ids, "id", "left_semi") \
         .orderBy(*order).limit(MAX_TOXIC)
     plain = ids.distinct().join(labels.select(F.col(doc_id).alias("id")), "id", "left_anti") \
         .orderBy(*order).limit(MAX_UNLABELLED)
+    lacking = min(n_labels, MAX_UNLABELLED) - plain.count()
+    if lacking > 0:
+        labelled = seen.where("toxic IS NOT NULL").select("id").distinct()
+        plain = plain.unionByName(labelled.join(ids, "id", "left_semi").orderBy(*order).limit(lacking))
     picked = toxic.withColumn("known", F.lit(True)).unionByName(plain.withColumn("known", F.lit(False)))
     # The two limits bound what is broadcast and collected.
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")) \
         .join(F.broadcast(picked), "id").select("known", F.coalesce("text", F.lit("")), "id").collect()
     rows.sort(key=lambda r: (r[2], r[1]))
-    return fit_model([r[1] for r in rows if r[0]], [r[1] for r in rows if not r[0]], min(max(prior, 1e-3), 0.9))
+    return fit_model([r[1] for r in rows if r[0]], [r[1] for r in rows if not r[0]], min(max(prior or 0.0, 1e-3), 0.9))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
