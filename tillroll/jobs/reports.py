@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.common import (clean_inputs, materialized_aggregate, raw_menu, raw_orders,
                                   raw_promotions)
-from tillroll.plans import audits, baskets, budgets, cleaning, gaps, late_lines, marts, models, names, orders, reports
+from tillroll.plans import (audits, baskets, budgets, cleaning, gaps, late_lines, margins, marts, models, names, orders,
+                            reconciliation, reports)
 from tillroll.sources.tables import read_source
 from tillroll.sources.warehouse import Warehouse
 
@@ -297,3 +298,26 @@ def run_late_line_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     i = clean_inputs(spark, data_dir)
     return late_lines.late_line_mart_drift(raw_orders(spark, data_dir), read_source(spark, data_dir, "order_loads"),
                                            i.menu_clean, i.promotion_clean)
+
+
+def run_menu_engineering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's items by popularity and unit margin."""
+    i = clean_inputs(spark, data_dir)
+    return margins.menu_engineering(i.order_clean, i.menu_clean)
+
+
+def run_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved each item's monthly gross profit against a year earlier."""
+    i = clean_inputs(spark, data_dir)
+    return margins.profit_bridge(i.order_clean, i.menu_clean)
+
+
+def run_duplicate_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu items kept under several ids."""
+    i = clean_inputs(spark, data_dir)
+    return names.duplicate_menu_items(i.order_clean, i.menu_clean)
+
+
+def run_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load of the order table against the rows that arrived."""
+    return reconciliation.load_reconciliation(raw_orders(spark, data_dir), read_source(spark, data_dir, "order_loads"))
