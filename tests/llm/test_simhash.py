@@ -108,3 +108,11 @@ def test_each_group_keeps_a_document_if_an_id_has_several_texts(spark):
     a, b = "one two three four five", "red green blue black white"
     docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b)], "doc_id bigint, text string")
     assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(3, a), (5, b)]
+
+
+def test_a_column_named_like_the_hash_keeps_its_values(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b c d", "y"), (3, "some other words here", "z")],
+                                 "doc_id bigint, text string, text_hash string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["text_hash"] for r in kept.collect()) == ["x", "z"]

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import spare_name
 from tillroll.operators.components import connected_components
 from tillroll.session import write_through
 
@@ -239,5 +240,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     has several texts, each stays or goes with its own group."""
     groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance, text_hash=True)
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id), "text_hash").distinct()
-    return docs.withColumn("text_hash", F.xxhash64(text)).join(dropped, [doc_id, "text_hash"], "left_anti") \
+    text_hash = spare_name(docs, "text_hash")
+    dropped = dropped.withColumnRenamed("text_hash", text_hash)
+    return docs.withColumn(text_hash, F.xxhash64(text)).join(dropped, [doc_id, text_hash], "left_anti") \
         .select(docs.columns)
