@@ -122,3 +122,13 @@ def test_replace_table_drops_old_partitions(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(3, "b")]
+
+
+def test_lines_of_an_export_are_not_shuffled(spark, scratch):
+    """Made-up lines; only the few rows about splits may move between tasks."""
+    with open(f"{scratch}/order.csv", "w") as file:
+        file.write(",Order ID,Menu ID,Quantity,Sales Date\n" + '0,"7",8, 2.0,"2024-01-01"\n1,7,"a ""b"", c",na, 2024-01-02 \n')
+    rows = load_order_file(spark, f"{scratch}/order.csv")
+    assert sorted(map(tuple, rows.collect())) == [(1, 7, 8, 2, "2024-01-01"), (2, 7, None, None, "2024-01-02")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan

@@ -29,7 +29,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def _without_mark(body: Column) -> Column:
-    return F.regexp_replace(body, "^" + BYTE_ORDER_MARK, "")
+    return F.when(F.startswith(body, F.lit(BYTE_ORDER_MARK)), F.substring(body, 2, 2**31 - 1)).otherwise(body)
 
 
 def _lines(body: Column) -> Column:
@@ -37,13 +37,18 @@ def _lines(body: Column) -> Column:
     return F.transform(F.split(_without_mark(body), "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
+#: A line whose quotes each enclose a whole cell without commas or quotes.
+PLAIN_QUOTES = r'^(?:[^",]*+|"[^",]*+")(?:,(?:[^",]*+|"[^",]*+"))*+$'
+
+
 def csv_cells(line: Column) -> Column:
     """The cells of a CSV line, without the quotes around them."""
     cells = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')  # commas before an even number of quotes
     quoted = r'^\s*"(.*)"\s*$'
     bare = F.transform(cells, lambda c: F.when(c.rlike(quoted), F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"')))
                        .otherwise(c))
-    return F.when(F.contains(line, F.lit('"')), bare).otherwise(F.split(line, ","))
+    return F.when(~F.contains(line, F.lit('"')), F.split(line, ",")) \
+        .when(line.rlike(PLAIN_QUOTES), F.split(F.replace(line, F.lit('"'), F.lit("")), ",")).otherwise(bare)
 
 
 def normalized_header_names(header: Column) -> Column:
@@ -109,18 +114,17 @@ def read_order_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each split, used twice below.
     splits = write_through(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "export-splits")
-    known = splits.join(_layouts(lines, splits), "file").select("file", "split", "first", "before", "cells")
+    # Written, it has a known size, so that lines needn't be shuffled to meet it.
+    known = write_through(splits.join(_layouts(lines, splits), "file").select("file", "split", "first", "before", "cells"),
+                          "export-layouts")
     rows = lines.join(known, ["file", "split"]) \
         .withColumns({"line_no": F.col("before") + F.col("at") - F.col("first"), "found": csv_cells(F.col("line"))}) \
-        .where("line_no > 0")
-
-    def cell(name: str) -> Column:
-        return F.trim(null_if_missing_token(F.try_element_at("found", F.col(f"cells.{name}"))))
-
+        .where("line_no > 0") \
+        .select("file", "line_no", *[F.try_element_at("found", F.col(f"cells.{c}")).alias(c) for c in EXPECTED_ORDER_COLUMNS])
     return rows.select(
         F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"), "line_no",
-        *[parse_whole_number(cell(c)).alias(c) for c in ("order_id", "menu_id", "quantity")],
-        cell("sales_date").alias("sales_date"))
+        *[parse_whole_number(c).alias(c) for c in ("order_id", "menu_id", "quantity")],
+        F.trim(null_if_missing_token("sales_date")).alias("sales_date"))
 
 
 def relative_file_names(rows: DataFrame, folder: str) -> DataFrame:
