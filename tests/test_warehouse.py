@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillroll.jobs.common import clean_inputs, raw_menu, raw_orders, raw_promotions
+from tillroll.jobs.warehouse import run_refresh_idempotence, run_refresh_warehouse
 from tillroll.plans import corrections, refresh
 from tillroll.plans.corrections import corrected_menu, latest_edits, restated_months
 from tillroll.sources.tables import read_source
@@ -85,3 +86,11 @@ def test_corrected_marts_equal_a_full_build(spark, warehouse, small_dir):
     agg = warehouse.table("marts", corrections.AGGREGATE)
     assert not agg.isEmpty() and restated_months(agg, agg).isEmpty()
     assert corrections.apply_menu_corrections(warehouse, edits).isEmpty()
+
+
+def test_comparison_of_two_refreshes_outlives_later_refreshes(spark, small_dir):
+    compared = run_refresh_idempotence(spark, small_dir)
+    for _ in range(2):
+        run_refresh_warehouse(spark, small_dir)
+    rows = compared.collect()
+    assert len(rows) == 10 and all(r["identical"] and r["rows_first"] == r["rows_second"] > 0 for r in rows)

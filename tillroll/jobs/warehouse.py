@@ -6,12 +6,14 @@ rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.common import clean_inputs, raw_menu, raw_orders, raw_promotions
 from tillroll.operators.checks import check_outputs
 from tillroll.plans import corrections, refresh
-from tillroll.session import fresh_work_dir
+from tillroll.session import fresh_work_dir, write_through
 from tillroll.sources.tables import preview_table, read_source, replace_named_table, row_counts
 from tillroll.sources.warehouse import Warehouse
 
@@ -41,8 +43,14 @@ def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_refresh_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh twice on the same input and compare every table."""
-    return refresh.refresh_idempotence(*_raw_tables(spark, data_dir), Warehouse(spark))
+    """Refresh twice on the same input and compare every table.
+
+    Both versions are read again for the comparison, so they lie in databases
+    of their own, where no other refresh replaces them meanwhile, and the
+    comparison is written before it is returned.
+    """
+    own = Warehouse(spark, prefix=f"idempotence_{uuid.uuid4().hex[:8]}_")
+    return write_through(refresh.refresh_idempotence(*_raw_tables(spark, data_dir), own), "idempotence")
 
 
 def run_check_output(spark: SparkSession, data_dir: str) -> DataFrame:
