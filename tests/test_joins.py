@@ -7,8 +7,10 @@ from decimal import Decimal
 
 import pytest
 from fixtures import DAILY_SALES, as_text, raw_tables
+from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_active_promotions
+from tillroll.functions.money import capped_discount
+from tillroll.operators.joins import join_active_promotions, join_promotion_totals
 from tillroll.plans import cleaning, marts, orders
 
 D = dt.date
@@ -63,3 +65,18 @@ def test_marts_agree_without_broadcasts(spark):
         assert as_text(marts.daily_sales(agg).orderBy("sales_id").collect()) == DAILY_SALES
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_promotion_totals_equal_the_sum_over_copies(spark):
+    """Made-up promotions whose caps bind at, just below and just above some
+    amounts; one rate is zero and one is negative."""
+    lines = spark.sql("""SELECT id AS line, date_add(date'2024-01-01', CAST(id % 3 AS int)) AS sales_date,
+                                CAST((id - 40) * 1.37 AS decimal(38,2)) AS line_sales FROM range(300)""")
+    promotions = spark.sql("""SELECT id, date'2024-01-01' AS start_date, date_add(date'2024-01-01', CAST(id % 2 AS int)) AS end_date,
+                                     CAST((id - 2) * 0.0730 AS decimal(12,4)) AS disc_value,
+                                     CAST((id * 7 % 11 - 1) * 1.37 AS decimal(12,2)) AS max_disc FROM range(1, 40)""")
+    copies = join_active_promotions(lines, promotions)
+    discount = capped_discount(F.col("line_sales"), F.col("disc_value"), F.col("max_disc"))
+    expected = copies.groupBy("line").agg(F.count(F.lit(1)), F.max("promotion_id"), F.sum(discount).cast("decimal(38,6)"))
+    got = join_promotion_totals(lines, promotions)
+    assert sorted(got.select("line", "copies", "promotion_id", "line_discount").collect()) == sorted(expected.collect())
