@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import sunday_week_number, week_start
 from tillroll.functions.money import capped_discount, zero_if_missing
 from tillroll.operators.joins import (active_promotions, join_active_promotions, join_best_promotion,
-                                      join_effective_prices, join_latest_price)
+                                      join_effective_prices, join_latest_price, join_promotion_totals)
 from tillroll.operators.windows import add_sequential_id, running_totals
 from tillroll.session import write_through
 
@@ -95,7 +95,7 @@ def build_daily_item_aggregate(order_clean: DataFrame, menu_clean: DataFrame,
                                promotion_clean: DataFrame) -> DataFrame:
     """Clean tables to the per-day, per-item aggregate."""
     sold = sold_lines(order_clean)
-    return daily_item_aggregate(promoted_order_lines(priced_order_lines(sold, menu_clean), promotion_clean, sold))
+    return daily_item_aggregate(join_promotion_totals(priced_order_lines(sold, menu_clean), promotion_clean, dates=sold))
 
 
 def daily_sales_rows(agg: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def latest_price_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
     its date; promotions still fan out and unpriced lines are dropped."""
     sold = sold_lines(order_clean)
     lines = line_measures(join_latest_price(sold, menu_clean).where(F.col("price").isNotNull()))
-    return daily_sales(daily_item_aggregate(promoted_order_lines(lines, promotion_clean, sold)))
+    return daily_sales(daily_item_aggregate(join_promotion_totals(lines, promotion_clean, dates=sold)))
 
 
 def best_promotion_daily_sales(order_clean: DataFrame, menu_clean: DataFrame,
