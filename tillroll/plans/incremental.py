@@ -33,6 +33,7 @@ from tillroll.operators.cleaning import drop_duplicate_rows, drop_incomplete_row
 from tillroll.operators.windows import add_sequential_id
 from tillroll.plans import marts
 from tillroll.plans.cleaning import ORDER_COLUMNS, ORDER_KEY, drop_index_column, merge_order_lines, typed_order_rows
+from tillroll.session import write_through
 
 MONTH = "sales_month"
 ROW_KEY = ("order_id", "menu_id", "quantity", "sales_date")
@@ -146,7 +147,7 @@ class MonthlyStore:
         """Merge distinct typed rows (see :func:`distinct_order_rows`) into
         the staged rows and order_clean; returns the months touched."""
         spark = rows.sparkSession
-        incoming = rows.checkpoint(eager=True)
+        incoming = write_through(rows, "incoming-rows")
         # The touched months are few (bounded by the calendar), so they come
         # to the driver and go back as a small table to prune partitions.
         touched = [r[0] for r in incoming.select(MONTH).distinct().collect()]
