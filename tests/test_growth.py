@@ -23,6 +23,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_clusters_come_from_written_profiles(spark):
+    lines = spark.range(60).selectExpr("id AS order_id", "id % 6 AS menu_id", "date_add(DATE'2023-01-01', int(id * 5)) AS sales_date",
+                                       "1L AS quantity")
+    files = models.item_clustering(lines).inputFiles()
+    assert files and all("item-profiles" in f for f in files)
+
+
 def test_first_rows_are_remembered_on_disk(spark, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     before, source = spark.conf.get(key), f"{scratch}/rows"
