@@ -23,6 +23,27 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_promotion_totals_match_copied_lines(spark):
+    terms = [(1, "0.1", "3"), (1, "0.2", "1"), (2, "-0.1", "-2"), (3, "0", "-1"), (4, "0.5", "0"), (5, "0", "4")]
+    promotions = spark.createDataFrame(
+        [(i, D(2023, 3, 1), D(2023, 3, 1 + n), Decimal(rate), Decimal(cap)) for n, (i, rate, cap) in enumerate(terms)],
+        "id bigint, start_date date, end_date date, disc_value decimal(12,4), max_disc decimal(12,2)")
+    priced = spark.range(400).selectExpr(
+        "id % 9 AS menu_id", "date_add(DATE'2023-02-28', int(id % 8)) AS sales_date", "1 + id % 3 AS lines",
+        "CAST((id * 37 % 900) / 10 - 20 AS decimal(38,2)) AS line_sales")
+    copies = join_active_promotions(priced, promotions).where("promotion_id IS NOT NULL") \
+        .withColumn("d", F.expr("least(line_sales * disc_value, max_disc) * lines"))
+    by_day = copies.groupBy("sales_date", "promotion_id").agg(
+        F.sum("lines"), F.sum(F.expr("line_sales * lines")), F.sum("d"), F.countDistinct("menu_id"))
+    got = reports.promotion_discount_by_day(priced, promotions).select(
+        "sales_date", "promotion_id", "line_copies", "discounted_sales", "discount", "items")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, by_day.collect()))
+    hits = copies.groupBy("promotion_id").agg(
+        F.sum("lines"), F.sum(F.expr("IF(line_sales * disc_value > max_disc, lines, 0)")), F.sum("d"))
+    got = reports.discount_cap_hits(priced, promotions).select("promotion_id", "lines", "capped_lines", "total_discount")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, hits.collect()))
+
+
 def test_clusters_come_from_written_profiles(spark):
     lines = spark.range(60).selectExpr("id AS order_id", "id % 6 AS menu_id", "date_add(DATE'2023-01-01', int(id * 5)) AS sales_date",
                                        "1L AS quantity")

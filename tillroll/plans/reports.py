@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from tillroll.functions.dates import week_start
 from tillroll.operators.checks import sequential_id_failures
+from tillroll.operators.joins import promotion_day_totals
 from tillroll.operators.windows import running_totals
 
 MONEY = "decimal(38,2)"
@@ -200,26 +201,24 @@ def sales_anomaly_flags(daily: DataFrame, window_days: int = 28, threshold: floa
                     (score.isNotNull() & (F.abs(score) > threshold)).alias("is_anomaly"))
 
 
-def promotion_discount_by_day(promoted: DataFrame) -> DataFrame:
+def promotion_discount_by_day(priced: DataFrame, promotion_clean: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per day and promotion: line copies, the sales they applied to, the
     discount granted and how many items it touched."""
-    p = promoted.where(F.col("promotion_id").isNotNull())
-    return p.groupBy("sales_date", "promotion_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("line_copies"),
-        F.sum("line_sales").cast(MONEY).alias("discounted_sales"),
-        F.sum("line_discount").cast(DISCOUNT).alias("discount"),
-        F.countDistinct("menu_id").cast("bigint").alias("items"))
+    items = priced.groupBy("sales_date").agg(F.countDistinct("menu_id").cast("bigint").alias("items"))
+    out = promotion_day_totals(priced, promotion_clean, dates).groupBy("sales_date", "promotion_id").agg(
+        F.sum("lines").cast("bigint").alias("line_copies"),
+        F.sum("sales").cast(MONEY).alias("discounted_sales"),
+        F.sum("discount").cast(DISCOUNT).alias("discount"))
+    return out.join(items, "sales_date")
 
 
-def discount_cap_hits(promoted: DataFrame) -> DataFrame:
+def discount_cap_hits(priced: DataFrame, promotion_clean: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per promotion: discounted line copies, how many hit the cap, the share
     that did and the total discount."""
-    p = promoted.where(F.col("promotion_id").isNotNull())
-    capped = (F.col("line_sales") * F.col("disc_value") > F.col("max_disc")).cast("bigint")
-    out = p.groupBy("promotion_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.sum(capped).cast("bigint").alias("capped_lines"),
-        F.sum("line_discount").cast(DISCOUNT).alias("total_discount"))
+    out = promotion_day_totals(priced, promotion_clean, dates).groupBy("promotion_id").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("capped_lines").cast("bigint").alias("capped_lines"),
+        F.sum("discount").cast(DISCOUNT).alias("total_discount"))
     return out.select("promotion_id", "lines", "capped_lines",
                       _ratio(F.col("capped_lines"), F.col("lines")).alias("cap_hit_share"), "total_discount")
 
