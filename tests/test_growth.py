@@ -44,6 +44,14 @@ def test_promotion_totals_match_copied_lines(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, hits.collect()))
 
 
+def test_profile_copies_no_row_for_each_column(spark):
+    profile = orders.data_quality_profile({"t": spark.createDataFrame(ROWS, RAW)})
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    got = {r.column_name: tuple(r)[2:] for r in profile.collect()}
+    assert got["quantity"] == (4, 0, 1, 4, "1", "NA")
+    assert got["sales_date"] == (4, 1, 0, 2, "2023-01-01", "2023-01-02")
+
+
 def test_clusters_come_from_written_profiles(spark):
     lines = spark.range(60).selectExpr("id AS order_id", "id % 6 AS menu_id", "date_add(DATE'2023-01-01', int(id * 5)) AS sales_date",
                                        "1L AS quantity")

@@ -222,34 +222,31 @@ def sales_date_forms(raw: DataFrame) -> DataFrame:
         F.min("_date").alias("min_date"), F.max("_date").alias("max_date"))
 
 
-def _column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of ``df``: rows, NULLs, missing-value tokens,
-    exact distinct values and min/max as text."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"{c}__nonnull"),
-                 (F.sum(is_missing_token(c).cast("bigint")) if c in string_cols else F.lit(0))
-                 .alias(f"{c}__tokens"),
-                 F.countDistinct(F.col(c)).alias(f"{c}__distinct"),
-                 F.min(F.col(c)).cast("string").alias(f"{c}__min"),
-                 F.max(F.col(c)).cast("string").alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        (F.col("rows") - F.col(f"{c}__nonnull")).cast("bigint").alias("nulls"),
-                        F.coalesce(F.col(f"{c}__tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-                        F.col(f"{c}__distinct").cast("bigint").alias("distinct_values"),
-                        F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"))
-               for c in df.columns]
-    long = wide.select("rows", F.explode(F.array(*entries)).alias("e"))
-    return long.select(F.lit(table_name).alias("table_name"), "e.column_name",
-                       F.col("rows").cast("bigint").alias("rows"), "e.nulls", "e.tokens", "e.distinct_values",
-                       "e.min_value", "e.max_value")
+def _column_profile(df: DataFrame, table_name: str, column: str) -> DataFrame:
+    """One row for ``column`` of ``df``: rows, NULLs, missing-value tokens,
+    exact distinct values and min/max as text.
+
+    Equal values are counted first, one column at a time, so a task holds
+    values of one column and no row is copied for each column.
+    """
+    value = F.col("value")
+    counted = df.select(F.col(column).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    is_text = df.schema[column].dataType.simpleString() == "string"
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return counted.agg(
+        rows_where(F.lit(True)).alias("rows"), rows_where(value.isNull()).alias("nulls"),
+        (rows_where(is_missing_token("value")) if is_text else F.lit(0).cast("bigint")).alias("tokens"),
+        F.count(value).cast("bigint").alias("distinct_values"),
+        F.min(value).cast("string").alias("min_value"), F.max(value).cast("string").alias("max_value"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "*")
 
 
 def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Profile every column of every raw table."""
-    parts = [_column_profile(df, name) for name, df in tables.items()]
+    parts = [_column_profile(df, name, column) for name, df in tables.items() for column in df.columns]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
