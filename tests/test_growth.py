@@ -59,6 +59,13 @@ def test_clusters_come_from_written_profiles(spark):
     assert files and all("item-profiles" in f for f in files)
 
 
+def test_flagged_rows_come_from_written_rows(spark):
+    flagged = orders.flag_bad_order_rows(spark.createDataFrame(ROWS, RAW))
+    assert flagged.inputFiles()
+    assert {r.row_index: r.reason for r in flagged.collect()} == {
+        0: None, 1: "duplicate", 2: "missing_quantity", 3: "missing_sales_date"}
+
+
 def test_first_rows_are_remembered_on_disk(spark, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     before, source = spark.conf.get(key), f"{scratch}/rows"

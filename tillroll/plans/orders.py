@@ -260,7 +260,7 @@ def flag_bad_order_rows(raw: DataFrame) -> DataFrame:
     for the first NULL among order_id, menu_id, quantity, sales_date.
 
     Copies are told apart by a tag given to each raw row once (the rows are
-    checkpointed with it, so it never changes).  The kept copy of a repeat
+    written with it, so it never changes).  The kept copy of a repeat
     group is a grouped minimum, reduced in every map task first, so even a
     group of copies holding a large share of all rows costs one small
     partial result per task; rows then meet the kept tags by a join on the
@@ -268,8 +268,8 @@ def flag_bad_order_rows(raw: DataFrame) -> DataFrame:
     """
     key = ["order_id", "menu_id", "_q", "sales_date"]
     tagged = (raw.withColumn("_q", parse_whole_number("quantity"))
-              .withColumn("_tag", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_tag", F.monotonically_increasing_id()))
+    tagged = write_through(tagged, "tagged-order-rows")
     kept = tagged.groupBy(*key).agg(F.min(F.struct("row_index", "_tag")).alias("_first")) \
         .select(F.col("_first._tag").alias("_tag"), F.lit(True).alias("_kept"))
     d = tagged.join(kept, "_tag", "left")
