@@ -66,6 +66,13 @@ def test_flagged_rows_come_from_written_rows(spark):
         0: None, 1: "duplicate", 2: "missing_quantity", 3: "missing_sales_date"}
 
 
+def test_same_rows_reads_each_table_once(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, t string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "n int, t string")
+    assert _plan(same_rows(a, b)).count("LogicalRDD") == 2
+    assert [same_rows(x, y).first()[0] for x, y in ((a, b), (a, a), (a, a.limit(0)))] == [False, True, False]
+
+
 def test_first_rows_are_remembered_on_disk(spark, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     before, source = spark.conf.get(key), f"{scratch}/rows"

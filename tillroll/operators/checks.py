@@ -41,8 +41,9 @@ def check_outputs(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row with ``identical``: true when ``a`` and ``b`` hold the same
-    multiset of rows (compared with ``exceptAll`` both ways)."""
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
+    multiset of rows: equal rows are counted, those of ``b`` negatively."""
+    both = a.withColumn("_n", F.lit(1)).union(b.withColumn("_n", F.lit(-1)))
+    diff = both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
     return diff.agg((F.count(F.lit(1)) == 0).alias("identical"))
 
 
