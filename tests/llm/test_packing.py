@@ -8,9 +8,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tillroll.llm import packing
 from tillroll.llm.packing import WordEncoder, combinations, pack_documents, packed_sequences, plan_packing, repeat_counts
 
 END = 1
@@ -104,6 +106,15 @@ def test_pack_documents(spark, tokenizer_file):
     assert len(whole) == len({r.sequence_id for r in got}) and all(a == b for a, b in whole.values())
 
 
+def test_ids_are_handled_a_few_documents_at_a_time(spark, tokenizer_file):
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(600))})
+    slices = list(packing._slices(batch))
+    assert [r.num_rows for r in slices] == [256, 256, 88] and pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
+    docs = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id bigint, text string")
+    plan = pack_documents(docs, tokenizer_file, END, window=16)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_repeated_rows_and_an_empty_table(spark, tokenizer_file):
     docs = spark.createDataFrame([(1, "same text")] * 7, "doc_id bigint, text string")
     got = pack_documents(docs, tokenizer_file, END, window=16).collect()

@@ -33,8 +33,9 @@ from tillroll.llm.pieces import PieceMemory
 from tillroll.session import write_through
 
 WINDOW = 2048
-#: Texts handed to the tokenizer at a time.
-ENCODE_ROWS = 256
+#: Documents encoded or cut into pieces at a time.  Spark hands over far more
+#: in one batch, and their ids would fill a worker's memory several times over.
+ROWS_AT_A_TIME = 256
 #: Characters that Python splits words at and the tokenizer doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -199,6 +200,10 @@ def plan_packing(histogram: np.ndarray, window: int = WINDOW) -> PackingPlan:
         planned=planned, full=full, tail=tuple(1 << b for b in range(window.bit_length(), -1, -1) if rest >> b & 1))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS_AT_A_TIME) for at in range(0, batch.num_rows, ROWS_AT_A_TIME))
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW, doc_id: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """Every document's ids with ``end_id`` at the end, as a written table.
@@ -213,8 +218,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window:
         encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
         seen, windows = [0] * window, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ENCODE_ROWS):
-                rows = batch.slice(at, ENCODE_ROWS)
+            for rows in _slices(batch):
                 ids = [i + end for i in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
                 places, before = [], []
                 for n in (len(i) // 4 for i in ids):
@@ -252,8 +256,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     before = counts.select("part", "rest", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch.to_pydict()
+        for rows in (rows for batch in batches for rows in _slices(batch)):
+            columns = rows.to_pydict()
             out: list[list] = [[] for _ in range(7)]
             for doc, part, rest, rank, windows, n, ids in zip(*columns.values(), strict=True):
                 whole = n // window
@@ -270,7 +274,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
             yield pa.RecordBatch.from_arrays([*(pa.array(v, pa.int64()) for v in out[:6]), pa.array(out[6], pa.binary())],
                                              ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    ranked = encoded.join(before, ["part", "rest"])
+    # Hashing the few counts saves sorting all ids.
+    ranked = encoded.join(before.hint("shuffle_hash"), ["part", "rest"])
     return ranked.select("doc_id", "part", "rest", (F.col("before") + F.col("place")).alias("rank"), "windows", "n_tokens",
                          "ids").mapInArrow(run, PIECES_SCHEMA)
 
