@@ -4,12 +4,14 @@ hand-worked example."""
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from fixtures import DAILY_SALES, MTD_SALES, ORDER_CLEAN, WEEKLY_SALES, as_text, raw_tables
 from pyspark.sql import functions as F
 
 from tillroll.plans import cleaning
 from tillroll.plans.incremental import MonthlyStore
+from tillroll.session import checkpoint_root
 from tillroll.streaming.orders import run_order_stream
 
 
@@ -38,6 +40,17 @@ def test_month_rebuild_renumbers_ids(spark, scratch):
         assert as_text(built[name].orderBy(built[name].columns[0]).collect()) == expected
 
 
+def test_marts_price_order_lines_once(spark, scratch):
+    orders, menu, promotions = raw_tables(spark)
+    menu_clean, promotion_clean = cleaning.clean_menu(menu), cleaning.clean_promotions(promotions)
+    store = MonthlyStore(os.path.join(scratch, "store"))
+    store.load(orders)
+    written = Path(checkpoint_root(spark).removeprefix("file:")) / "tillroll"
+    before = set(written.glob("sold-lines-*"))
+    store.build_marts(spark, menu_clean, promotion_clean)
+    assert len(set(written.glob("sold-lines-*")) - before) == 1
+
+
 def test_stream_stop_and_restart(spark, scratch):
     orders, _, _ = raw_tables(spark)
     source, checkpoint = os.path.join(scratch, "source"), os.path.join(scratch, "checkpoint")

@@ -3,9 +3,12 @@ the months a batch touches.
 
 Layout under one root folder:
 
-* ``order_rows``: typed, complete, distinct raw order rows (date still as
-  text), the memory of what has been seen, partitioned by sales month;
+* ``order_rows``: typed, complete, distinct raw order rows (date as text and
+  parsed), the memory of what has been seen, partitioned by sales month;
 * ``order_clean``: the cleaned order table, partitioned by sales month;
+* ``daily_items``: one row per date and item, from which all marts derive,
+  partitioned by sales month; the daily mart only picks its columns;
+* ``weekly_sales``: weekly rows, partitioned by the month of their Monday;
 * ``mtd_sales``: month-to-date rows without the sequential id, with their
   rank inside the month, partitioned by sales month.
 
@@ -22,10 +25,12 @@ rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tillroll.functions.dates import ORDER_DATE_FORMS, require_date
@@ -37,29 +42,30 @@ from tillroll.session import write_through
 
 MONTH = "sales_month"
 ROW_KEY = ("order_id", "menu_id", "quantity", "sales_date")
+MARTS = ("daily", "weekly", "mtd")
 
 #: Schemas of the staged tables, so an empty store reads as empty tables.
-ROWS_SCHEMA = "order_id bigint, menu_id bigint, quantity bigint, sales_date string, sales_month date"
+ROWS_SCHEMA = "order_id bigint, menu_id bigint, quantity bigint, sales_date string, day date, sales_month date"
 ORDER_CLEAN_SCHEMA = "order_id bigint, menu_id bigint, sales_date date, quantity bigint, sales_month date"
 
 
 def distinct_order_rows(raw: DataFrame) -> DataFrame:
     """Raw order rows as typed, complete, distinct rows with their parsed
-    sales month (the text date itself is kept for comparing repeats)."""
+    ``day`` and its month (the text date is kept for comparing repeats)."""
     rows = drop_duplicate_rows(drop_incomplete_rows(typed_order_rows(drop_index_column(raw)).select(*ORDER_COLUMNS)))
-    return rows.withColumn(MONTH, F.trunc(require_date("sales_date", ORDER_DATE_FORMS, "sales_date"), "month"))
+    return rows.withColumn("day", require_date("sales_date", ORDER_DATE_FORMS, "sales_date")) \
+        .withColumn(MONTH, F.trunc("day", "month"))
 
 
 def order_clean_from_rows(rows: DataFrame) -> DataFrame:
     """order_clean (plus the sales month) from distinct typed rows."""
-    dated = rows.withColumn("sales_date", require_date("sales_date", ORDER_DATE_FORMS, "sales_date"))
+    dated = rows.select("order_id", "menu_id", "quantity", F.col("day").alias("sales_date"))
     return merge_order_lines(dated).withColumn(MONTH, F.trunc("sales_date", "month"))
 
 
-def mtd_rows_ranked(order_clean: DataFrame, menu_clean: DataFrame, promotion_clean: DataFrame) -> DataFrame:
+def mtd_rows_ranked(agg: DataFrame) -> DataFrame:
     """Month-to-date rows with ``_rank``, their position inside the month in
     (sales_date, menu_id) order, and the sales month."""
-    agg = marts.build_daily_item_aggregate(order_clean.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean)
     rows = marts.mtd_rows(agg).withColumn(MONTH, F.trunc("sales_date", "month"))
     rank = F.row_number().over(Window.partitionBy(MONTH).orderBy("sales_date", "menu_id"))
     return rows.withColumn("_rank", rank.cast("bigint"))
@@ -109,15 +115,15 @@ class MonthlyStore:
         return f"{self.root}/mtd_sales"
 
     @property
-    def daily_path(self) -> str:
-        return f"{self.root}/daily_sales"
+    def items_path(self) -> str:
+        return f"{self.root}/daily_items"
 
     @property
     def weekly_path(self) -> str:
         return f"{self.root}/weekly_sales"
 
     def _read(self, spark: SparkSession, path: str, months: DataFrame | None = None,
-              schema: str | None = None) -> DataFrame:
+              schema: str | StructType | None = None) -> DataFrame:
         if schema is not None and not _exists(spark, path):
             df = spark.createDataFrame([], schema)
         else:
@@ -155,11 +161,7 @@ class MonthlyStore:
         if not touched:
             return months
         seen = self._read(spark, self.rows_path, months, ROWS_SCHEMA)
-        same = [incoming[c].eqNullSafe(seen[c]) for c in ROW_KEY]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        new_rows = incoming.join(seen, cond & (incoming[MONTH] == seen[MONTH]), "left_anti")
+        new_rows = incoming.join(seen, [*ROW_KEY, MONTH], "left_anti")  # complete rows have no NULL
         new_rows.select(*seen.columns).write.mode("append").partitionBy(MONTH).parquet(self.rows_path)
         rebuilt = order_clean_from_rows(self._read(spark, self.rows_path, months, ROWS_SCHEMA))
         _replace_months(rebuilt, self.order_clean_path)
@@ -169,19 +171,27 @@ class MonthlyStore:
         """The staged order_clean table, all months."""
         return self._read(spark, self.order_clean_path, schema=ORDER_CLEAN_SCHEMA).select(*ORDER_KEY, "quantity")
 
-    def build_daily(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                    months: DataFrame | None = None) -> None:
-        """Rebuild the daily rows (no sequential id) of ``months`` (all when
-        None)."""
-        oc = self._read(spark, self.order_clean_path, months, ORDER_CLEAN_SCHEMA)
-        agg = marts.build_daily_item_aggregate(oc.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean)
-        rows = marts.daily_sales_rows(agg).withColumn(MONTH, F.trunc("sales_date", "month"))
-        _replace_months(rows, self.daily_path, months is None)
+    def build_marts(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
+                    months: DataFrame | None = None, names: Sequence[str] = MARTS) -> None:
+        """Rebuild the marts in ``names`` for ``months``, or for all when None.
 
-    def build_weekly(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                     months: DataFrame | None = None) -> None:
-        """Rebuild the weekly rows of every week overlapping ``months`` (all
-        when None).
+        Order lines are priced and discounted once, for the daily rows of
+        ``months``.  The other marts derive from daily rows, those of other
+        months as they were built before.
+        """
+        oc = self._read(spark, self.order_clean_path, months, ORDER_CLEAN_SCHEMA)
+        agg = marts.build_daily_item_aggregate(oc.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean) \
+            .withColumn(MONTH, F.trunc("sales_date", "month"))
+        _replace_months(agg, self.items_path, months is None)
+        if "weekly" in names:
+            self._build_weekly(spark, promotion_clean, months, agg.schema)
+        if "mtd" in names:
+            items = self._read(spark, self.items_path, months, agg.schema)
+            _replace_months(mtd_rows_ranked(items.drop(MONTH)), self.mtd_path, months is None)
+
+    def _build_weekly(self, spark: SparkSession, promotion_clean: DataFrame, months: DataFrame | None,
+                      schema: StructType) -> None:
+        """Rebuild the weekly rows of every week overlapping ``months``.
 
         Weekly rows are stored by the month of their Monday.  A touched
         month changes weeks starting in it or in the month before, and the
@@ -191,16 +201,15 @@ class MonthlyStore:
         if months is not None:
             week_months = months.select(MONTH).union(months.select(F.add_months(MONTH, -1).alias(MONTH))).distinct()
             needed = week_months.union(week_months.select(F.add_months(MONTH, 1).alias(MONTH))).distinct()
-        oc = self._read(spark, self.order_clean_path, needed, ORDER_CLEAN_SCHEMA)
-        agg = marts.build_daily_item_aggregate(oc.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean)
-        rows = marts.weekly_sales_rows(agg, promotion_clean).withColumn(MONTH, F.trunc("week_start", "month"))
+        items = self._read(spark, self.items_path, needed, schema).drop(MONTH)
+        rows = marts.weekly_sales_rows(items, promotion_clean).withColumn(MONTH, F.trunc("week_start", "month"))
         if week_months is not None:
             rows = rows.join(F.broadcast(week_months), MONTH, "left_semi")
         _replace_months(rows, self.weekly_path, months is None)
 
     def daily_sales(self, spark: SparkSession) -> DataFrame:
         """Daily rows of all months, without the sequential id."""
-        return spark.read.parquet(self.daily_path).drop(MONTH)
+        return marts.daily_sales_rows(spark.read.parquet(self.items_path))
 
     def weekly_sales(self, spark: SparkSession) -> DataFrame:
         """Weekly rows keyed by week_start, without the sequential id."""
@@ -210,20 +219,6 @@ class MonthlyStore:
         """Month-to-date rows of all months, without the sequential id."""
         return spark.read.parquet(self.mtd_path).drop(MONTH, "_rank")
 
-    def build_mtd(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                  months: DataFrame | None = None) -> None:
-        """Build month-to-date rows for ``months`` (all when None) and
-        replace exactly those month partitions."""
-        oc = self._read(spark, self.order_clean_path, months, ORDER_CLEAN_SCHEMA)
-        rows = mtd_rows_ranked(oc, menu_clean, promotion_clean)
-        _replace_months(rows, self.mtd_path, months is None)
-
-    def build_marts(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                    months: DataFrame | None = None) -> None:
-        """Build all three marts for ``months`` (all when None)."""
-        for build in (self.build_daily, self.build_weekly, self.build_mtd):
-            build(spark, menu_clean, promotion_clean, months)
-
     def numbered_marts(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The marts by name, with their sequential ids over all months."""
         daily = add_sequential_id(self.daily_sales(spark), "sales_id", ["sales_date"], ["menu_id"])
