@@ -25,7 +25,6 @@ rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +41,32 @@ from tillroll.session import write_through
 
 MONTH = "sales_month"
 ROW_KEY = ("order_id", "menu_id", "quantity", "sales_date")
-MARTS = ("daily", "weekly", "mtd")
 
 #: Schemas of the staged tables, so an empty store reads as empty tables.
 ROWS_SCHEMA = "order_id bigint, menu_id bigint, quantity bigint, sales_date string, day date, sales_month date"
 ORDER_CLEAN_SCHEMA = "order_id bigint, menu_id bigint, sales_date date, quantity bigint, sales_month date"
 
 
-def distinct_order_rows(raw: DataFrame) -> DataFrame:
-    """Raw order rows as typed, complete, distinct rows with their parsed
-    ``day`` and its month (the text date is kept for comparing repeats)."""
-    rows = drop_duplicate_rows(drop_incomplete_rows(typed_order_rows(drop_index_column(raw)).select(*ORDER_COLUMNS)))
+def _complete_rows(raw: DataFrame) -> DataFrame:
+    return drop_incomplete_rows(typed_order_rows(drop_index_column(raw)).select(*ORDER_COLUMNS))
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", require_date("sales_date", ORDER_DATE_FORMS, "sales_date")) \
         .withColumn(MONTH, F.trunc("day", "month"))
 
 
+def dated_order_rows(raw: DataFrame) -> DataFrame:
+    """Raw order rows as typed, complete rows with their parsed ``day`` and
+    its month (the text date is kept for comparing repeats)."""
+    return _with_day(_complete_rows(raw))
+
+
+def distinct_order_rows(raw: DataFrame) -> DataFrame:
+    """The distinct rows of :func:`dated_order_rows`."""
+    return _with_day(drop_duplicate_rows(_complete_rows(raw)))
+
+
 def order_clean_from_rows(rows: DataFrame) -> DataFrame:
     """order_clean (plus the sales month) from distinct typed rows."""
     dated = rows.select("order_id", "menu_id", "quantity", F.col("day").alias("sales_date"))
@@ -172,8 +182,8 @@ class MonthlyStore:
         return self._read(spark, self.order_clean_path, schema=ORDER_CLEAN_SCHEMA).select(*ORDER_KEY, "quantity")
 
     def build_marts(self, spark: SparkSession, menu_clean: DataFrame, promotion_clean: DataFrame,
-                    months: DataFrame | None = None, names: Sequence[str] = MARTS) -> None:
-        """Rebuild the marts in ``names`` for ``months``, or for all when None.
+                    months: DataFrame | None = None) -> None:
+        """Rebuild the marts for ``months``, or for all when None.
 
         Order lines are priced and discounted once, for the daily rows of
         ``months``.  The other marts derive from daily rows, those of other
@@ -183,11 +193,9 @@ class MonthlyStore:
         agg = marts.build_daily_item_aggregate(oc.select(*ORDER_KEY, "quantity"), menu_clean, promotion_clean) \
             .withColumn(MONTH, F.trunc("sales_date", "month"))
         _replace_months(agg, self.items_path, months is None)
-        if "weekly" in names:
-            self._build_weekly(spark, promotion_clean, months, agg.schema)
-        if "mtd" in names:
-            items = self._read(spark, self.items_path, months, agg.schema)
-            _replace_months(mtd_rows_ranked(items.drop(MONTH)), self.mtd_path, months is None)
+        self._build_weekly(spark, promotion_clean, months, agg.schema)
+        items = self._read(spark, self.items_path, months, agg.schema)
+        _replace_months(mtd_rows_ranked(items.drop(MONTH)), self.mtd_path, months is None)
 
     def _build_weekly(self, spark: SparkSession, promotion_clean: DataFrame, months: DataFrame | None,
                       schema: StructType) -> None:
@@ -215,10 +223,6 @@ class MonthlyStore:
         """Weekly rows keyed by week_start, without the sequential id."""
         return spark.read.parquet(self.weekly_path).drop(MONTH)
 
-    def mtd_rows(self, spark: SparkSession) -> DataFrame:
-        """Month-to-date rows of all months, without the sequential id."""
-        return spark.read.parquet(self.mtd_path).drop(MONTH, "_rank")
-
     def numbered_marts(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The marts by name, with their sequential ids over all months."""
         daily = add_sequential_id(self.daily_sales(spark), "sales_id", ["sales_date"], ["menu_id"])
