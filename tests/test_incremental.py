@@ -27,6 +27,15 @@ def test_merge_equals_full_clean_and_is_idempotent(spark, scratch):
     assert sorted(as_text(store.order_clean(spark).collect())) == first == sorted(ORDER_CLEAN)
 
 
+def test_merging_known_rows_rewrites_nothing(spark, scratch):
+    orders, _, _ = raw_tables(spark)
+    store = MonthlyStore(os.path.join(scratch, "store"))
+    store.merge(orders)
+    files = set(Path(store.root).rglob("*.parquet"))
+    store.merge(orders)
+    assert set(Path(store.root).rglob("*.parquet")) == files
+
+
 def test_month_rebuild_renumbers_ids(spark, scratch):
     orders, menu, promotions = raw_tables(spark)
     menu_clean, promotion_clean = cleaning.clean_menu(menu), cleaning.clean_promotions(promotions)

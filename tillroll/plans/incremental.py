@@ -171,10 +171,14 @@ class MonthlyStore:
         if not touched:
             return months
         seen = self._read(spark, self.rows_path, months, ROWS_SCHEMA)
-        new_rows = incoming.join(seen, [*ROW_KEY, MONTH], "left_anti")  # complete rows have no NULL
-        new_rows.select(*seen.columns).write.mode("append").partitionBy(MONTH).parquet(self.rows_path)
-        rebuilt = order_clean_from_rows(self._read(spark, self.rows_path, months, ROWS_SCHEMA))
-        _replace_months(rebuilt, self.order_clean_path)
+        # Hashing the batch finds its repeats without sorting all seen rows.
+        repeats = seen.select(*ROW_KEY).join(incoming.select(*ROW_KEY).hint("shuffle_hash"), [*ROW_KEY], "left_semi")
+        new_rows = incoming.join(repeats, [*ROW_KEY], "left_anti").select(*seen.columns)  # complete rows have no NULL
+        new_rows = write_through(new_rows, "new-rows")
+        if new_rows.head(1):
+            # The rows come last: a merge that stopped before still finds them new.
+            _replace_months(order_clean_from_rows(seen.unionByName(new_rows)), self.order_clean_path)
+            new_rows.write.mode("append").partitionBy(MONTH).parquet(self.rows_path)
         return months
 
     def order_clean(self, spark: SparkSession) -> DataFrame:
