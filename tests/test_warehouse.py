@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from tillroll.jobs.common import clean_inputs, raw_menu, raw_orders, raw_promoti
 from tillroll.jobs.warehouse import run_refresh_idempotence, run_refresh_warehouse
 from tillroll.plans import corrections, refresh
 from tillroll.plans.corrections import corrected_menu, latest_edits, restated_months
+from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_source
 from tillroll.sources.warehouse import Warehouse
 
@@ -94,3 +96,14 @@ def test_comparison_of_two_refreshes_outlives_later_refreshes(spark, small_dir):
         run_refresh_warehouse(spark, small_dir)
     rows = compared.collect()
     assert len(rows) == 10 and all(r["identical"] and r["rows_first"] == r["rows_second"] > 0 for r in rows)
+
+
+def sold_line_tables(spark) -> set:
+    return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("tillroll/sold-lines-*"))
+
+
+def test_refreshes_of_the_same_orders_count_them_once(spark, warehouse, small_dir):
+    i = clean_inputs(spark, small_dir)
+    before = sold_line_tables(spark)
+    refresh.audited_refreshes([(i.order_clean, i.menu_clean.limit(0), i.promotion_clean)] * 2, warehouse)
+    assert len(sold_line_tables(spark) - before) == 1

@@ -30,10 +30,14 @@ WEEKLY_COLUMNS = ["weekly_sales_id", "week", "menu_id", "promotion_id", "weekly_
                   "weekly_discount", "weekly_profit"]
 
 
+def count_lines(order_clean: DataFrame) -> DataFrame:
+    """Order lines counted per date, item and quantity."""
+    return order_clean.groupBy("menu_id", "sales_date", "quantity").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def sold_lines(order_clean: DataFrame) -> DataFrame:
-    """Order lines counted per date, item and quantity, as a written table."""
-    counted = order_clean.groupBy("menu_id", "sales_date", "quantity").agg(F.count(F.lit(1)).alias("lines"))
-    return write_through(counted, "sold-lines")
+    """The counted order lines as a written table."""
+    return write_through(count_lines(order_clean), "sold-lines")
 
 
 def line_measures(lines: DataFrame) -> DataFrame:
@@ -94,7 +98,11 @@ def daily_item_aggregate(promoted: DataFrame, *per: str) -> DataFrame:
 def build_daily_item_aggregate(order_clean: DataFrame, menu_clean: DataFrame,
                                promotion_clean: DataFrame) -> DataFrame:
     """Clean tables to the per-day, per-item aggregate."""
-    sold = sold_lines(order_clean)
+    return aggregate_sold_lines(sold_lines(order_clean), menu_clean, promotion_clean)
+
+
+def aggregate_sold_lines(sold: DataFrame, menu_clean: DataFrame, promotion_clean: DataFrame) -> DataFrame:
+    """The same from order lines that are counted already (see :func:`sold_lines`)."""
     return daily_item_aggregate(join_promotion_totals(priced_order_lines(sold, menu_clean), promotion_clean, dates=sold))
 
 

@@ -41,7 +41,12 @@ def stage_tables(raw_orders: DataFrame, raw_menu: DataFrame, raw_promotions: Dat
 def mart_tables(order_clean: DataFrame, menu_clean: DataFrame, promotion_clean: DataFrame) -> dict[str, DataFrame]:
     """The three marts by name, not written yet.  The per-day aggregate that
     feeds them all is written once."""
-    agg = write_through(marts.build_daily_item_aggregate(order_clean, menu_clean, promotion_clean), "daily-aggregate")
+    return marts_of_sold_lines(marts.sold_lines(order_clean), menu_clean, promotion_clean)
+
+
+def marts_of_sold_lines(sold: DataFrame, menu_clean: DataFrame, promotion_clean: DataFrame) -> dict[str, DataFrame]:
+    """The same from order lines that are counted already."""
+    agg = write_through(marts.aggregate_sold_lines(sold, menu_clean, promotion_clean), "daily-aggregate")
     return {"daily_sales": marts.daily_sales(agg), "weekly_sales": marts.weekly_sales(agg, promotion_clean),
             "mtd_sales": marts.mtd_sales(agg)}
 
@@ -91,11 +96,14 @@ def publish_if_sound(built: Mapping[str, DataFrame], warehouse: Warehouse) -> bo
 
 def audited_refreshes(inputs: Iterator[tuple[DataFrame, DataFrame, DataFrame]], warehouse: Warehouse) -> DataFrame:
     """Refresh the published marts once for each of ``inputs`` (clean orders,
-    menu and promotions).  One row per refresh and mart: whether it was
+    menu and promotions).  Where one has the same orders as the one before,
+    their lines aren't counted again.  One row per refresh and mart: whether it was
     accepted, and how many rows readers then find."""
-    rows = []
-    for refresh, tables in enumerate(inputs, 1):
-        built = mart_tables(*tables)
+    rows, counted, sold = [], None, None
+    for refresh, (orders, menu_clean, promotion_clean) in enumerate(inputs, 1):
+        if orders is not counted:
+            counted, sold = orders, marts.sold_lines(orders)
+        built = marts_of_sold_lines(sold, menu_clean, promotion_clean)
         accepted = publish_if_sound(built, warehouse)
         for mart in built:
             rows.append((refresh, mart, accepted, warehouse.count("published", mart)))

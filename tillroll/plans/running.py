@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
-from tillroll.operators.joins import join_promotion_totals
 from tillroll.plans import marts
 from tillroll.plans.incremental import MONTH, ROW_KEY, dated_order_rows
 from tillroll.session import write_through
@@ -73,8 +72,8 @@ class RunningMarts:
         """Take in raw order lines.  Batches are numbered from 0 and come in
         order; only the last one may come again."""
         sold = sold_changes(self._new_rows(batch, batch_id))
-        promoted = join_promotion_totals(marts.priced_order_lines(sold, menu_clean), promotion_clean, dates=sold)
-        marts.daily_item_aggregate(promoted).write.mode("overwrite").parquet(self._batch("daily_changes", batch_id))
+        changes = marts.aggregate_sold_lines(sold, menu_clean, promotion_clean)
+        changes.write.mode("overwrite").parquet(self._batch("daily_changes", batch_id))
 
     def _changes(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/daily_changes").drop("batch_id")
