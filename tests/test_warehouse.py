@@ -107,3 +107,11 @@ def test_refreshes_of_the_same_orders_count_them_once(spark, warehouse, small_di
     before = sold_line_tables(spark)
     refresh.audited_refreshes([(i.order_clean, i.menu_clean.limit(0), i.promotion_clean)] * 2, warehouse)
     assert len(sold_line_tables(spark) - before) == 1
+
+
+def test_corrections_count_order_lines_once(spark, warehouse, small_dir):
+    refresh.stage_tables(raw_orders(spark, small_dir), raw_menu(spark, small_dir), raw_promotions(spark, small_dir), warehouse)
+    corrections.build_marts(warehouse)
+    before = sold_line_tables(spark)
+    corrections.apply_menu_corrections(warehouse, read_source(spark, small_dir, "menu_edits"))
+    assert sold_line_tables(spark) == before

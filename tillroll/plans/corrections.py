@@ -6,6 +6,9 @@ rows of its item, so those are built again and all others are taken over.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tillroll.sources.warehouse import Warehouse
 
 PAIR = ["menu_id", "effective_date"]
 AGGREGATE = "daily_item_aggregate"
+SOLD = "sold_lines"
 
 
 def latest_edits(menu_edits: DataFrame) -> DataFrame:
@@ -32,17 +36,21 @@ def corrected_menu(menu_clean: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def build_marts(warehouse: Warehouse) -> None:
-    """Build the marts and the aggregate they derive from, from the staged
-    tables."""
-    agg = marts.build_daily_item_aggregate(*(warehouse.table("staging", t) for t in
-                                             ("order_clean", "menu_clean", "promotion_clean")))
-    _replace_marts(warehouse, write_through(agg, "daily-aggregate"))
-
-
-def _replace_marts(warehouse: Warehouse, agg: DataFrame) -> None:
-    warehouse.replace("marts", {
-        AGGREGATE: agg, "daily_sales": marts.daily_sales(agg), "mtd_sales": marts.mtd_sales(agg),
+    """Build the marts and the tables they derive from, the counted order
+    lines and their aggregate, from the staged tables."""
+    sold = warehouse.stage("marts", {SOLD: marts.count_lines(warehouse.table("staging", "order_clean"))})
+    agg = marts.aggregate_sold_lines(sold[SOLD], *(warehouse.table("staging", t) for t in ("menu_clean", "promotion_clean")))
+    _replace_marts(warehouse, agg, sold)
+
+
+def _replace_marts(warehouse: Warehouse, agg: DataFrame, staged: Mapping[str, DataFrame] = MappingProxyType({})) -> None:
+    """Replace the aggregate and the marts, together with tables ``staged`` before."""
+    written = warehouse.stage("marts", {AGGREGATE: agg})
+    agg = written[AGGREGATE]
+    written |= warehouse.stage("marts", {
+        "daily_sales": marts.daily_sales(agg), "mtd_sales": marts.mtd_sales(agg),
         "weekly_sales": marts.weekly_sales(agg, warehouse.table("staging", "promotion_clean"))})
+    warehouse.switch("marts", [*staged, *written])
 
 
 def apply_menu_corrections(warehouse: Warehouse, menu_edits: DataFrame) -> DataFrame:
@@ -57,11 +65,11 @@ def apply_menu_corrections(warehouse: Warehouse, menu_edits: DataFrame) -> DataF
     items = edits.select("menu_id").distinct()
     before = warehouse.table("marts", AGGREGATE)
     menu = warehouse.replace("staging", {"menu_clean": corrected_menu(warehouse.table("staging", "menu_clean"), edits)})["menu_clean"]
-    rebuilt = write_through(marts.build_daily_item_aggregate(
-        warehouse.table("staging", "order_clean").join(items, "menu_id", "left_semi"), menu,
+    rebuilt = write_through(marts.aggregate_sold_lines(
+        warehouse.table("marts", SOLD).join(items, "menu_id", "left_semi"), menu,
         warehouse.table("staging", "promotion_clean")), "corrected-items")
     changes = write_through(restated_months(before.join(items, "menu_id", "left_semi"), rebuilt), "restated-months")
-    _replace_marts(warehouse, write_through(before.join(items, "menu_id", "left_anti").unionByName(rebuilt), "daily-aggregate"))
+    _replace_marts(warehouse, before.join(items, "menu_id", "left_anti").unionByName(rebuilt))
     return changes
 
 
